@@ -33,3 +33,12 @@ def adjacent_pairs(
         ),
     )
     return with_tokens.select(*keep, F.inline(pairs))
+
+
+def bigrams_from_text(
+    docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("year",)
+) -> DataFrame:
+    """A pair corpus from running text: ``keep`` columns, w1, w2 and occ = 1
+    for every adjacent pair of lower-cased non-white-space tokens."""
+    pairs = adjacent_pairs(docs, text_col, keep)
+    return pairs.select(*keep, "w1", "w2", F.lit(1).cast("bigint").alias("occ"))

@@ -14,6 +14,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
+    "documents",
+    "lineitem",
+    "part",
     "gram_lines",
     "bigram_years",
     "volumes",
