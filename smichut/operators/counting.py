@@ -57,8 +57,12 @@ def contingency(bigrams: DataFrame, keys: Sequence[str] = ("decade",)) -> DataFr
     all pairs across several tasks (skew join), and the marginal side holds a
     single row per word. The per-period totals are a size-checked broadcast.
     """
+    return contingency_from_pairs(saved(pair_counts(bigrams, keys)), keys)
+
+
+def contingency_from_pairs(pairs: DataFrame, keys: Sequence[str] = ("decade",)) -> DataFrame:
+    """Contingency rows of an already aggregated pair table ``keys, w1, w2, c``."""
     keys = list(keys)
-    pairs = saved(pair_counts(bigrams, keys))
     c1 = first_word_counts(pairs, keys)
     c2 = second_word_counts(pairs, keys)
     n = small_side(period_totals(pairs, keys))
