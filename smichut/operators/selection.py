@@ -10,7 +10,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Rank order: score descending, then the words in code-point order (Spark
 # compares strings by their UTF-8 bytes, which is code-point order).
-SCORE_ORDER = (F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc())
+def score_order() -> tuple[Column, ...]:
+    return (F.col("npmi").desc(), F.col("w1").asc(), F.col("w2").asc())
 
 
 def passes_absolute(min_npmi: float) -> Column:
@@ -40,15 +41,15 @@ def filter_relative(scores: DataFrame, rel_min_npmi: float) -> DataFrame:
 
 
 def rank_pairs(
-    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] = SCORE_ORDER
+    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
 ) -> DataFrame:
     """Add ``rank``: 1, 2, ... within each group, gap-free and unique."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or score_order()))
     return df.withColumn("rank", F.row_number().over(w))
 
 
 def top_k(
-    df: DataFrame, k: int, keys: Sequence[str] = ("decade",), order: Sequence[Column] = SCORE_ORDER
+    df: DataFrame, k: int, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
 ) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
 
@@ -101,7 +102,7 @@ def _local_positions(keys: Sequence[str]):
 
 
 def rank_all(
-    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] = SCORE_ORDER
+    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
 ) -> DataFrame:
     """Add a gap-free ``rank`` within each group, with no limit, without
     gathering any group in one task.
@@ -117,6 +118,7 @@ def rank_all(
     from smichut.operators.sizing import saved, small_side
 
     keys = list(keys)
+    order = order or score_order()
     key_cols = [F.col(k) for k in keys]
     ordered = saved(
         df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)

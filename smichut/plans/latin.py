@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from smichut.functions.words import is_word
 from smichut.operators import selection
@@ -202,7 +203,7 @@ def whole_corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Word forms
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def word_form(words: pd.Series) -> pd.Series:
     """Trimmed of white space, Unicode NFC, lower-cased."""
     return words.map(lambda w: unicodedata.normalize("NFC", w.strip()).lower())

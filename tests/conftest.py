@@ -64,9 +64,7 @@ def sf_medium() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 def duck(sf_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
