@@ -19,18 +19,20 @@ from smichut.sources import schemas, storage
 FORMATS = ("parquet", "tsv")
 
 # Tab-separated text that reads back byte for byte: no trimming of words,
-# RFC-style quote doubling, and an unquoted empty field for NULL.
+# RFC-style quote doubling, and NULL written as \N (so an empty word stays
+# distinct from NULL).
 _TSV_OPTIONS = {
     "sep": "\t",
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
 }
+# An empty word is written as a quoted empty field, which reads back as "".
+_TSV_WRITE = {**_TSV_OPTIONS, "emptyValue": '""'}
+_TSV_READ = {**_TSV_OPTIONS, "mode": "FAILFAST"}
 
 
 def _writer(df: DataFrame, fmt: str, partition_by: tuple[str, ...]):
@@ -40,7 +42,7 @@ def _writer(df: DataFrame, fmt: str, partition_by: tuple[str, ...]):
     if fmt == "parquet":
         return w.format("parquet")
     if fmt == "tsv":
-        return w.format("csv").options(**_TSV_OPTIONS)
+        return w.format("csv").options(**_TSV_WRITE)
     raise ValueError(f"fmt must be one of {FORMATS}, not {fmt!r}")
 
 
@@ -75,7 +77,7 @@ def read_stage(
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "tsv":
-        df = spark.read.schema(schema).options(**_TSV_OPTIONS).csv(path)
+        df = spark.read.schema(schema).options(**_TSV_READ).csv(path)
     else:
         raise ValueError(f"fmt must be one of {FORMATS}, not {fmt!r}")
     return df.select(*[f.name for f in schema])
