@@ -31,7 +31,7 @@ HEBREW_STOP_LIST = "he"
 
 def hebrew_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the corpus with their declared schema."""
-    return corpus.read_table(spark, data_dir, "gram_lines", GRAM_LINES)
+    return corpus.spread(corpus.read_table(spark, data_dir, "gram_lines", GRAM_LINES))
 
 
 def hebrew_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

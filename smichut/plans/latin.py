@@ -31,7 +31,7 @@ LATIN_STOP_LIST = "lat"
 
 def latin_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed corpus, read with its declared schema."""
-    return corpus.read_table(spark, data_dir, "bigram_years", BIGRAM_YEARS)
+    return corpus.spread(corpus.read_table(spark, data_dir, "bigram_years", BIGRAM_YEARS))
 
 
 def latin_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

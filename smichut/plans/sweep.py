@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smichut.operators.cleaning import with_period
 from smichut.operators.scoring import with_relative_npmi
 from smichut.operators.selection import select_collocations
 from smichut.operators.sizing import saved
@@ -34,15 +35,19 @@ def run_sweep(spark: SparkSession, data_dir: str, settings: DataFrame) -> DataFr
     rows = settings.limit(MAX_SETTINGS + 1).collect()
     if len(rows) > MAX_SETTINGS:
         raise ValueError(f"more than {MAX_SETTINGS} threshold settings")
+    yearly: dict[str, DataFrame] = {}
     shares: dict[tuple[str, int], DataFrame] = {}
     results = []
     for s in sorted(rows, key=lambda r: r.setting_id):
         if s.alphabet not in CORPORA:
             raise ValueError(f"unknown alphabet {s.alphabet!r} in setting {s.setting_id}")
+        if s.alphabet not in yearly:
+            # Each corpus is parsed and cleaned once, at yearly resolution.
+            yearly[s.alphabet] = saved(CORPORA[s.alphabet](spark, data_dir, 1, "year"))
         key = (s.alphabet, int(s.period_years))
         if key not in shares:
-            pairs = CORPORA[s.alphabet](spark, data_dir, int(s.period_years), "period")
-            scores = score_table(pairs, ["period"])
+            pairs = with_period(yearly[s.alphabet], int(s.period_years), "year", "period")
+            scores = score_table(pairs.select("period", "w1", "w2", "occ"), ["period"])
             shares[key] = saved(with_relative_npmi(scores, ["period"]))
         chosen = select_collocations(
             shares[key],

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    task slots (a small file stored as one row group) over all of them.
+
+    Large inputs already scan in many splits and are returned unchanged, so
+    the round-robin shuffle only ever happens on small data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_gram_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw 2-gram records (shard, rec_key, line, loaded_at) stored as Parquet."""
     return spark.read.schema(schemas.GRAM_LINES).parquet(path)

@@ -32,9 +32,14 @@ ON_ERROR = ("fail", "quarantine")
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``w1, w2, year, occ`` and ``reason`` (NULL when well formed) to
-    every raw line, keeping the input columns."""
+    every raw line, keeping the input columns.
+
+    The split is produced by a one-element ``explode``: filters on the parsed
+    fields cannot be pushed below a generator, so the optimizer never copies
+    the regular-expression split into each predicate that uses a field.
+    """
     fields = whitespace_fields(line_col)
-    split = lines.withColumn("_fields", fields)
+    split = lines.select("*", F.explode(F.array(fields)).alias("_fields"))
     f = F.col("_fields")
     year = parse_int(F.get(f, 2))
     count = parse_long(F.get(f, 3))

@@ -24,14 +24,19 @@ def adjacent_pairs(
     array ``transform`` and ``inline``, so nothing large is copied per pair.
     """
     toks = token_col if token_col is not None else tokens(text_col)
-    with_tokens = df.select(*keep, toks.alias("_t")).where(F.size("_t") >= 2)
+    with_tokens = df.select(*keep, toks.alias("_t"))
     t = F.col("_t")
-    pairs = F.transform(
-        F.slice(t, 1, F.size(t) - 1),
-        lambda w, i: F.struct(
-            (i + 1).cast("int").alias("pos"), w.alias("w1"), F.element_at(t, i + 2).alias("w2")
+    pairs = F.when(
+        F.size(t) >= 2,
+        F.transform(
+            F.slice(t, 1, F.size(t) - 1),
+            lambda w, i: F.struct(
+                (i + 1).cast("int").alias("pos"), w.alias("w1"), F.element_at(t, i + 2).alias("w2")
+            ),
         ),
     )
+    # No filter on the token count: it would be pushed below the projection
+    # and tokenize every text twice. A NULL array simply generates no rows.
     return with_tokens.select(*keep, F.inline(pairs))
 
 
