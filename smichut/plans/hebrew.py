@@ -367,7 +367,7 @@ def new_collocations_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# SQL (DuckDB) stating what each query above returns.
 
 _CLEAN = "WITH" + hebrew_clean_sql(10)
 _SCORED = _CLEAN + scores_sql()

@@ -234,7 +234,7 @@ def word_form_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# SQL (DuckDB) stating what each query above returns
 
 _LCLEAN = "WITH" + latin_clean_sql(10)
 _LSCORED = _LCLEAN + scores_sql()

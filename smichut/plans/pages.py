@@ -59,7 +59,7 @@ def page_collocations_by_language(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# SQL (DuckDB) stating what each query above returns
 
 _PAGE_PAIRS = r"""
 WITH pages AS (SELECT DISTINCT ON (page_id) * FROM page_texts),

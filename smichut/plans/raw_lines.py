@@ -121,7 +121,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# SQL (DuckDB) stating what each query above returns
 
 _PARSED = "WITH" + hebrew_lines_sql()
 _HE = r"[\x{05D0}-\x{05EA}]{2,}"

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states, independently of the
+"""Building blocks of the SQL that states, independently of the
 Spark plans, what each query returns.
 
 The SQL is written for DuckDB over views named after the tables

@@ -71,7 +71,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# SQL (DuckDB) stating what each query above returns
 
 THRESHOLD_SWEEP_SQL = "WITH" + hebrew_lines_sql() + f""",
 lengths AS (SELECT DISTINCT alphabet, period_years FROM score_settings),

@@ -18,11 +18,13 @@ def dated_pages(pages: DataFrame, volumes: DataFrame) -> DataFrame:
     """Distinct pages with their volume's ``year`` and ``lang`` and a
     ``reason`` that is NULL for datable pages.
 
-    Copies of a page share their volume, so pages are hash-partitioned once by
-    ``volume_id``; both the de-duplication and the volume join then reuse that
-    partitioning and the page text is shuffled only once.
+    Copies are removed by hashing on ``page_id``, a key with at most a few
+    rows each, so even a volume holding a large share of all pages is spread
+    over many tasks. The volume table is joined by Spark's choice: broadcast
+    while its size allows, otherwise a sort-merge join whose skewed volume
+    partitions adaptive execution splits.
     """
-    distinct_pages = pages.repartition("volume_id").dropDuplicates(["volume_id", "page_id"])
+    distinct_pages = pages.dropDuplicates(["page_id"])
     vols = volumes.select(
         F.col("volume_id"),
         F.col("pub_year").alias("year"),

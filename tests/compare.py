@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with reference SQL in DuckDB."""
+"""Row-set comparison of a Spark result with a SQL statement of it run in DuckDB."""
 
 from __future__ import annotations
 

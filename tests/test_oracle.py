@@ -1,4 +1,4 @@
-"""Every query with reference SQL, compared row for row with DuckDB."""
+"""Every query with a SQL statement of its result, compared row for row with DuckDB."""
 
 from __future__ import annotations
 
