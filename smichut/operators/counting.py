@@ -48,30 +48,76 @@ def period_bounds(totals: DataFrame, period_col: str = "decade") -> DataFrame:
     return totals.agg(F.min(p).alias(f"min_{period_col}"), F.max(p).alias(f"max_{period_col}"))
 
 
-def contingency(bigrams: DataFrame, keys: Sequence[str] = ("decade",)) -> DataFrame:
+# Pair rows per task that a single word may bring into a marginal join before
+# its rows are split over several tasks.
+SPLIT_TARGET_ROWS = 2_000_000
+
+
+def _marginal_join(
+    pairs: DataFrame,
+    keys: Sequence[str],
+    word: str,
+    other: str,
+    name: str,
+    split_target_rows: int,
+) -> DataFrame:
+    """Attach the marginal ``name = sum(c)`` over ``(keys, word)`` to every pair.
+
+    A word heading a large share of all pairs would put all its pair rows in
+    one join task. The marginal aggregate also counts each word's pair rows;
+    words above ``split_target_rows`` get ``ceil(rows / target)`` salt values.
+    Their pair rows pick a salt by hashing the other word, and their single
+    marginal row is replicated once per salt, so the join key
+    ``(keys, word, salt)`` spreads the hot word evenly. The list of split
+    words holds at most ``pairs / target`` rows and is broadcast after a size
+    check; every other word keeps salt 0.
+    """
+    marginal = pairs.groupBy(*keys, word).agg(
+        F.sum("c").alias(name), F.count(F.lit(1)).alias("_rows")
+    )
+    hot = small_side(
+        marginal.where(F.col("_rows") > split_target_rows).select(
+            *keys, word, F.ceil(F.col("_rows") / split_target_rows).cast("int").alias("_splits")
+        )
+    )
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted_pairs = (
+        pairs.join(hot, [*keys, word], "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(other), splits).cast("int"))
+        .drop("_splits")
+    )
+    salted_marginal = (
+        marginal.join(hot, [*keys, word], "left")
+        .select(*keys, word, name, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt"))
+    )
+    return salted_pairs.join(salted_marginal, [*keys, word, "_salt"]).drop("_salt")
+
+
+def contingency(
+    bigrams: DataFrame, keys: Sequence[str] = ("decade",), split_target_rows: int = SPLIT_TARGET_ROWS
+) -> DataFrame:
     """``keys, w1, w2, c, c1, c2, n``: one row per distinct pair and period.
 
-    The pair table is aggregated once and saved; marginals are aggregates of
-    it joined back on ``(keys, w1)`` and ``(keys, w2)``. Joins, unlike
-    windows, let adaptive execution split a word that heads a large share of
-    all pairs across several tasks (skew join), and the marginal side holds a
-    single row per word. The per-period totals are a size-checked broadcast.
+    The pair table is aggregated once and saved; see
+    :func:`contingency_from_pairs`.
     """
-    return contingency_from_pairs(saved(pair_counts(bigrams, keys)), keys)
+    return contingency_from_pairs(saved(pair_counts(bigrams, keys)), keys, split_target_rows)
+
 
+def contingency_from_pairs(
+    pairs: DataFrame, keys: Sequence[str] = ("decade",), split_target_rows: int = SPLIT_TARGET_ROWS
+) -> DataFrame:
+    """Contingency rows of an aggregated pair table ``keys, w1, w2, c``.
 
-def contingency_from_pairs(pairs: DataFrame, keys: Sequence[str] = ("decade",)) -> DataFrame:
-    """Contingency rows of an already aggregated pair table ``keys, w1, w2, c``."""
+    Marginals are aggregates joined back on ``(keys, w1)`` and
+    ``(keys, w2)`` with hot words split over several tasks; the per-period
+    totals are a size-checked broadcast.
+    """
     keys = list(keys)
-    c1 = first_word_counts(pairs, keys)
-    c2 = second_word_counts(pairs, keys)
     n = small_side(period_totals(pairs, keys))
-    return (
-        pairs.join(c1, [*keys, "w1"])
-        .join(c2, [*keys, "w2"])
-        .join(n, keys)
-        .select(*keys, "w1", "w2", "c", "c1", "c2", "n")
-    )
+    with_c1 = _marginal_join(pairs, keys, "w1", "w2", "c1", split_target_rows)
+    with_c2 = _marginal_join(with_c1, keys, "w2", "w1", "c2", split_target_rows)
+    return with_c2.join(n, keys).select(*keys, "w1", "w2", "c", "c1", "c2", "n")
 
 
 LEVELS = {3: "N", 0: "C", 1: "C1", 2: "C2"}

@@ -94,3 +94,20 @@ def test_raising_threshold_only_removes_rows(spark):
 def test_negative_year_truncates_toward_zero(spark):
     s = scores_of(spark, [("aa", "bb", -45, 1), ("aa", "cc", -45, 2)])
     assert {r.decade for r in s.collect()} == {-40}
+
+
+def test_hot_word_split_gives_the_same_counts(spark):
+    # A third of all rows start with the same word.
+    rows = spark.range(30000).select(
+        F.lit(1990).alias("decade"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("w"), (F.col("id") % 97).cast("string")))
+        .alias("w1"),
+        F.concat(F.lit("v"), (F.col("id") % 503).cast("string")).alias("w2"),
+        F.lit(1).cast("bigint").alias("occ"),
+    )
+    plain = contingency(rows)
+    split = contingency(rows, split_target_rows=50)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    hot = split.where("w1 = 'hot'").select("c1").distinct().collect()
+    assert [r.c1 for r in hot] == [10000]
