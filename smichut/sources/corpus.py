@@ -62,9 +62,7 @@ def read_sequence_file_lines(spark: SparkSession, path: str) -> DataFrame:
     SequenceFiles have no DataFrame reader, so this is the one place an RDD is
     used; convert such a corpus to Parquet once and read that afterwards.
     """
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
-    ).map(lambda kv: (kv[1],))
+    rdd = spark.sparkContext.sequenceFile(path).map(lambda kv: (kv[1],))
     return spark.createDataFrame(rdd, "line string")
 
 
