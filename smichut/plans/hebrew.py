@@ -340,14 +340,16 @@ def rising_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses of the selected collocations
 
 
-def _strict_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decade selection the analyses below build on: npmi >= 0.8 or a
+    share >= 0.5, ten per decade."""
     return extract_collocations(hebrew_pairs(spark, data_dir), 0.8, 0.5)
 
 
 def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each selected pair stays among its decade's strongest:
     decades selected, first and last decade, best rank and best score."""
-    chosen = _strict_collocations(spark, data_dir)
+    chosen = strict_collocations(spark, data_dir)
     return chosen.groupBy("w1", "w2").agg(
         F.count(F.lit(1)).alias("decades"),
         F.min("decade").alias("first_decade"),
@@ -359,7 +361,7 @@ def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_collocations_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected pairs that were not selected in the previous decade."""
-    chosen = saved(_strict_collocations(spark, data_dir))
+    chosen = saved(strict_collocations(spark, data_dir))
     previous = chosen.select((F.col("decade") + 10).alias("decade"), "w1", "w2")
     return chosen.join(previous, ["decade", "w1", "w2"], "left_anti").select(
         "decade", "rank", "w1", "w2", "npmi"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from smichut.plans import hebrew, latin, pages, raw_lines, sweep
+from smichut.plans import hebrew, latin, pages, raw_lines, sweep, trends
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     (pages.page_collocations, pages.PAGE_COLLOCATIONS_SQL),
     (pages.page_collocations_by_language, pages.PAGE_COLLOCATIONS_BY_LANGUAGE_SQL),
     (sweep.threshold_sweep, sweep.THRESHOLD_SWEEP_SQL),
+    (trends.collocation_trajectories, trends.COLLOCATION_TRAJECTORIES_SQL),
+    (trends.window_collocations, trends.WINDOW_COLLOCATIONS_SQL),
+    (trends.stop_word_candidates, trends.STOP_WORD_CANDIDATES_SQL),
 ]
 
 
