@@ -54,6 +54,7 @@ SPLIT_TARGET_ROWS = 2_000_000
 
 
 def _marginal_join(
+    target: DataFrame,
     pairs: DataFrame,
     keys: Sequence[str],
     word: str,
@@ -61,28 +62,33 @@ def _marginal_join(
     name: str,
     split_target_rows: int,
 ) -> DataFrame:
-    """Attach the marginal ``name = sum(c)`` over ``(keys, word)`` to every pair.
+    """Attach the marginal ``name = sum(c)`` over ``(keys, word)`` of the
+    pair table ``pairs`` to every row of ``target``.
 
     A word heading a large share of all pairs would put all its pair rows in
     one join task. The marginal aggregate also counts each word's pair rows;
     words above ``split_target_rows`` get ``ceil(rows / target)`` salt values.
     Their pair rows pick a salt by hashing the other word, and their single
     marginal row is replicated once per salt, so the join key
-    ``(keys, word, salt)`` spreads the hot word evenly. The list of split
-    words holds at most ``pairs / target`` rows and is broadcast after a size
-    check; every other word keeps salt 0.
+    ``(keys, word, salt)`` spreads the hot word evenly; every other word
+    keeps salt 0.
+
+    The list of split words is broadcast within the same plan: each listed
+    word owns more than ``split_target_rows`` pair rows, so the list has at
+    most ``pairs / split_target_rows`` rows (50,000 for 10^11 pairs), and
+    Spark reuses the marginal's shuffle for both of its uses.
     """
     marginal = pairs.groupBy(*keys, word).agg(
         F.sum("c").alias(name), F.count(F.lit(1)).alias("_rows")
     )
-    hot = small_side(
+    hot = F.broadcast(
         marginal.where(F.col("_rows") > split_target_rows).select(
             *keys, word, F.ceil(F.col("_rows") / split_target_rows).cast("int").alias("_splits")
         )
     )
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     salted_pairs = (
-        pairs.join(hot, [*keys, word], "left")
+        target.join(hot, [*keys, word], "left")
         .withColumn("_salt", F.pmod(F.xxhash64(other), splits).cast("int"))
         .drop("_splits")
     )
@@ -115,8 +121,8 @@ def contingency_from_pairs(
     """
     keys = list(keys)
     n = small_side(period_totals(pairs, keys))
-    with_c1 = _marginal_join(pairs, keys, "w1", "w2", "c1", split_target_rows)
-    with_c2 = _marginal_join(with_c1, keys, "w2", "w1", "c2", split_target_rows)
+    with_c1 = _marginal_join(pairs, pairs, keys, "w1", "w2", "c1", split_target_rows)
+    with_c2 = _marginal_join(with_c1, pairs, keys, "w2", "w1", "c2", split_target_rows)
     return with_c2.join(n, keys).select(*keys, "w1", "w2", "c", "c1", "c2", "n")
 
 

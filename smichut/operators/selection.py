@@ -108,19 +108,19 @@ def rank_all(
     gathering any group in one task.
 
     Rows are range-partitioned and sorted on ``(keys, order)`` (Spark samples
-    the boundaries, so a large group is spread over many tasks) and saved,
-    which fixes the partition boundaries. Each task numbers its rows per
+    the boundaries, so a large group is spread over many tasks) and
+    checkpointed, which fixes the partition boundaries and the order. Each task numbers its rows per
     group; the per-partition group sizes, one row per partition and group,
     give every partition its offset, and the rank is offset plus position.
     """
     from pyspark.sql import functions as G
 
-    from smichut.operators.sizing import saved, small_side
+    from smichut.operators.sizing import saved_in_order, small_side
 
     keys = list(keys)
     order = order or score_order()
     key_cols = [F.col(k) for k in keys]
-    ordered = saved(
+    ordered = saved_in_order(
         df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
     )
     sizes = ordered.groupBy(G.spark_partition_id().alias("_part"), *keys).agg(

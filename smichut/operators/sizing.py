@@ -20,23 +20,35 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Checkpoint ``df`` and return it broadcast-hinted if it has at most
+    """Save ``df`` and return it broadcast-hinted if it has at most
     ``max_rows`` rows, else unhinted."""
-    from smichut.plans.workspace import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    table = saved(df)
+    if table.count() <= max_rows:
+        return F.broadcast(table)
+    return table
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in a fresh folder under the session's
+    checkpoint folder and return the table read back.
 
     Used where one intermediate feeds several later passes, so that the scan
-    and shuffles behind it run once and survive executor loss.
+    and shuffles behind it run once and survive executor loss. Parquet keeps
+    the rows columnar and compressed and gives the optimizer the table's real
+    size.
     """
+    from smichut.plans.workspace import run_dir
+
+    spark = df.sparkSession
+    path = run_dir(spark, "saved")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def saved_in_order(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint, keeping its partitions
+    and the row order within each one (a table read back from files would
+    regroup them)."""
     from smichut.plans.workspace import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)

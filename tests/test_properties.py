@@ -111,3 +111,18 @@ def test_hot_word_split_gives_the_same_counts(spark):
     assert sorted(plain.collect()) == sorted(split.collect())
     hot = split.where("w1 = 'hot'").select("c1").distinct().collect()
     assert [r.c1 for r in hot] == [10000]
+
+
+def test_rank_all_matches_a_single_task_ranking(spark):
+    from pyspark.sql import Window
+
+    from smichut.operators.selection import rank_all
+
+    rows = [(d, f"a{i % 37}", f"b{i % 41}", float((i * 7919) % 101) / 100) for i in range(3000) for d in (1990, 2000)]
+    df = spark.createDataFrame(rows, "decade int, w1 string, w2 string, npmi double").dropDuplicates(
+        ["decade", "w1", "w2"]
+    ).repartition(7)
+    got = {(r.decade, r.w1, r.w2): r.rank for r in rank_all(df).collect()}
+    w = Window.partitionBy("decade").orderBy(F.col("npmi").desc(), "w1", "w2")
+    exact = {(r.decade, r.w1, r.w2): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == exact
