@@ -14,7 +14,7 @@ from smichut.operators import counting, selection, sketches
 from smichut.operators.cleaning import clean_pairs
 from smichut.operators.scoring import with_relative_npmi
 from smichut.operators.sizing import saved, small_side
-from smichut.plans.pipeline import (
+from smichut.plans.job import (
     CollocationJob,
     extract_collocations,
     rejects_path,

@@ -19,7 +19,7 @@ from smichut.operators import selection
 from smichut.operators.cleaning import clean_pairs, stop_word_flag
 from smichut.operators.scoring import with_relative_npmi
 from smichut.operators.sizing import saved
-from smichut.plans.pipeline import CollocationJob, extract_collocations, rejects_path, score_table
+from smichut.plans.job import CollocationJob, extract_collocations, rejects_path, score_table
 from smichut.plans.sql_text import latin_clean_sql, rename_period, scores_sql, selection_sql
 from smichut.plans.workspace import run_dir
 from smichut.sources import corpus, stages

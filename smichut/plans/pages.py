@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smichut.operators.cleaning import clean_pairs
-from smichut.plans.pipeline import extract_collocations
+from smichut.plans.job import extract_collocations
 from smichut.plans.sql_text import LETTER_WORD_RE, scores_sql, selection_sql
 from smichut.sources import corpus, pages
 from smichut.sources.schemas import PAGE_TEXTS, STOP_WORDS, VOLUMES

@@ -19,7 +19,7 @@ from smichut.operators.selection import select_collocations
 from smichut.operators.sizing import saved
 from smichut.plans.hebrew import hebrew_pairs
 from smichut.plans.latin import latin_pairs
-from smichut.plans.pipeline import score_table
+from smichut.plans.job import score_table
 from smichut.plans.sql_text import LETTER_WORD_RE, HEBREW_WORD_RE, hebrew_lines_sql
 from smichut.sources import corpus
 from smichut.sources.schemas import SCORE_SETTINGS

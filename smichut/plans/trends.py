@@ -19,7 +19,7 @@ from smichut.plans.hebrew import (
     hebrew_scores,
     hebrew_stop_words,
 )
-from smichut.plans.pipeline import extract_collocations
+from smichut.plans.job import extract_collocations
 from smichut.plans.sql_text import hebrew_clean_sql, scores_sql, selection_sql
 
 WINDOW_YEARS = 30

@@ -11,7 +11,7 @@ from smichut.operators.cleaning import clean_pairs
 from smichut.operators.counting import contingency_from_pairs
 from smichut.operators.scoring import score_pairs
 from smichut.operators.sizing import saved
-from smichut.plans.pipeline import collocations_from_scores
+from smichut.plans.job import collocations_from_scores
 from smichut.sources import ingest, stages, storage
 from smichut.sources.schemas import GRAM_LINES
 

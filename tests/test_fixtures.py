@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smichut.operators.cleaning import clean_pairs
 from smichut.operators.counting import contingency
 from smichut.operators.scoring import score_pairs, with_relative_npmi
-from smichut.plans.pipeline import extract_collocations
+from smichut.plans.job import extract_collocations
 from smichut.sources import corpus, ingest
 
 # Made-up Hebrew 2-gram records for the test: one per ingest case.

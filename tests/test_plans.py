@@ -1,4 +1,4 @@
-"""The physical plans we want at scale: no Python in the core pipeline, size-
+"""The physical plans we want at scale: no Python in the core job, size-
 checked broadcasts for per-period tables and a group limit before the
 shuffle of the top-k."""
 
@@ -8,7 +8,7 @@ import contextlib
 import io
 
 from smichut.plans.hebrew import hebrew_pairs
-from smichut.plans.pipeline import extract_collocations, score_table
+from smichut.plans.job import extract_collocations, score_table
 from smichut.operators.sizing import saved
 
 
@@ -19,7 +19,7 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
-def test_core_pipeline_stays_in_the_jvm(spark, sf_small):
+def test_core_job_stays_in_the_jvm(spark, sf_small):
     plan = plan_text(score_table(hebrew_pairs(spark, sf_small)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan

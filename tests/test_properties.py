@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smichut.operators.cleaning import clean_pairs
 from smichut.operators.counting import contingency
 from smichut.operators.scoring import score_pairs
-from smichut.plans.pipeline import extract_collocations
+from smichut.plans.job import extract_collocations
 
 WORDS = ["alpha", "beta", "gamma", "delta", "eps", "zeta", "eta", "theta", "iota", "kappa"]
 

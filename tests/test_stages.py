@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smichut.plans.hebrew import hebrew_lines, hebrew_stop_words, run_hebrew_job
-from smichut.plans.pipeline import CollocationJob
+from smichut.plans.job import CollocationJob
 from smichut.sources import stages, storage
 from smichut.sources.schemas import SCORES
 
