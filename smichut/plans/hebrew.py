@@ -199,8 +199,7 @@ def count_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last decade holding a cleaned pair."""
-    pairs = hebrew_pairs(spark, data_dir)
-    return pairs.agg(F.min("decade").alias("min_decade"), F.max("decade").alias("max_decade"))
+    return counting.period_bounds(hebrew_pairs(spark, data_dir))
 
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
