@@ -37,38 +37,56 @@ def approx_quantiles(
     return agg.select(period_col, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _prune(counters: pd.DataFrame, capacity: int, period_col: str) -> pd.DataFrame:
+    """Keep at most ``capacity`` counters per period: subtract each period's
+    (capacity+1)-th largest value from its counters and drop those at zero."""
+    out = []
+    for _, grp in counters.groupby(period_col, sort=False):
+        if len(grp) > capacity:
+            ordered = grp.sort_values("occ", ascending=False, kind="stable")
+            cut = int(ordered["occ"].iloc[capacity])
+            kept = ordered.iloc[:capacity].copy()
+            kept["occ"] = kept["occ"] - cut
+            grp = kept[kept["occ"] > 0]
+        out.append(grp)
+    return pd.concat(out, ignore_index=True) if out else counters
+
+
 def _misra_gries(capacity: int, period_col: str):
     """Per-partition weighted Misra-Gries summary of pair counts.
 
-    Each partition sums its own rows per (period, w1, w2), keeps the
-    ``capacity`` largest counters per period and subtracts the next largest
-    count from them. The kept values under-count by at most
-    ``n_partition / (capacity + 1)``; the partition's exact period total is
-    emitted as a counter with NULL words.
+    Arrow batches are folded into a running summary as they arrive; whenever
+    a period holds more than twice ``capacity`` counters, the summary is
+    pruned to ``capacity`` by subtracting the next largest count. Each prune
+    removes that amount from at least ``capacity + 1`` counters, so the kept
+    values under-count by at most ``n_partition / (capacity + 1)`` and the
+    task's memory stays bounded however large its partition. The partition's
+    exact period totals are emitted as counters with NULL words.
     """
+    keys = [period_col, "w1", "w2"]
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        df = pd.concat(parts, ignore_index=True)
-        if df.empty:
+        running = None
+        totals: dict = {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            for period, occ in batch.groupby(period_col, sort=False)["occ"].sum().items():
+                totals[period] = totals.get(period, 0) + int(occ)
+            part = batch.groupby(keys, sort=False, as_index=False)["occ"].sum()
+            if running is not None:
+                part = pd.concat([running, part], ignore_index=True)
+                part = part.groupby(keys, sort=False, as_index=False)["occ"].sum()
+            if part.groupby(period_col, sort=False).size().max() > 2 * capacity:
+                part = _prune(part, capacity, period_col)
+            running = part
+        if running is None:
             return
-        sums = df.groupby([period_col, "w1", "w2"], sort=False, as_index=False)["occ"].sum()
-        out = []
-        for period, grp in sums.groupby(period_col, sort=False):
-            total = int(grp["occ"].sum())
-            if len(grp) > capacity:
-                ordered = grp.sort_values("occ", ascending=False, kind="stable")
-                cut = int(ordered["occ"].iloc[capacity])
-                kept = ordered.iloc[:capacity].copy()
-                kept["occ"] = kept["occ"] - cut
-                kept = kept[kept["occ"] > 0]
-            else:
-                kept = grp
-            out.append(kept)
-            out.append(pd.DataFrame({period_col: [period], "w1": [None], "w2": [None], "occ": [total]}))
-        yield pd.concat(out, ignore_index=True).rename(columns={"occ": "c_est"})
+        running = _prune(running, capacity, period_col)
+        marks = pd.DataFrame(
+            {period_col: list(totals), "w1": None, "w2": None, "occ": list(totals.values())}
+        )
+        yield pd.concat([running, marks], ignore_index=True).rename(columns={"occ": "c_est"})
 
     return summarize
 

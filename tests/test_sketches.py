@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from smichut.operators import sketches
@@ -19,22 +21,26 @@ def test_distinct_pairs_within_five_percent(spark, sf_medium):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_heavy_pairs_bounds(spark, sf_medium):
+@pytest.mark.parametrize("share, error", [(0.01, 0.002), (0.05, 0.02)])
+def test_heavy_pairs_bounds(spark, sf_medium, share, error):
     pairs = hebrew_pairs(spark, sf_medium).repartition(6)
     exact = pair_counts(pairs).collect()
     n = {}
     for r in exact:
         n[r.decade] = n.get(r.decade, 0) + r.c
-    # A small capacity forces the pruning path on this small corpus.
-    found = {(r.decade, r.w1, r.w2): r.c_est for r in sketches.approx_heavy_pairs(pairs, 0.01, 0.002).collect()}
+    # Small capacities force the pruning path on this small corpus.
+    found = {
+        (r.decade, r.w1, r.w2): r.c_est
+        for r in sketches.approx_heavy_pairs(pairs, share, error).collect()
+    }
     for r in exact:
         key = (r.decade, r.w1, r.w2)
-        if r.c >= 0.01 * n[r.decade]:
+        if r.c >= share * n[r.decade]:
             assert key in found
-        if r.c < 0.008 * n[r.decade]:
+        if r.c < (share - error) * n[r.decade]:
             assert key not in found
         if key in found:
-            assert r.c - 0.002 * n[r.decade] <= found[key] <= r.c
+            assert r.c - error * n[r.decade] <= found[key] <= r.c
 
 
 def test_quantile_ranks_within_one_percent(spark, sf_medium):
