@@ -283,3 +283,12 @@ SELECT w1, w2, year, occ,
          THEN 'stop_word' END AS reason
 FROM bigram_years
 WHERE reason IS NOT NULL"""
+
+WORD_FORM_VARIANTS_SQL = """
+WITH words AS (
+  SELECT w1 AS word, occ FROM bigram_years WHERE occ > 0 AND w1 IS NOT NULL
+  UNION ALL SELECT w2, occ FROM bigram_years WHERE occ > 0 AND w2 IS NOT NULL
+),
+forms AS (SELECT lower(nfc_normalize(trim(word))) AS form, word, occ FROM words)
+SELECT form, count(DISTINCT word) AS variants, sum(occ)::BIGINT AS occ
+FROM forms GROUP BY form HAVING count(DISTINCT word) >= 2"""

@@ -15,3 +15,29 @@ def test_missing_threshold_fails():
 def test_arguments_parse():
     a = parse_args(["/out", "0.8", "0.5", "--lines", "x", "--stop-words", "y", "--on-error", "quarantine"])
     assert (a.out, a.min_npmi, a.rel_min_npmi, a.on_error, a.k) == ("/out", 0.8, 0.5, "quarantine", 10)
+
+
+def test_command_line_run(spark, sf_small, tmp_path):
+    import os
+
+    from smichut.__main__ import main
+
+    out = str(tmp_path / "job")
+    code = main(
+        [
+            out,
+            "0.8",
+            "0.5",
+            "--lines",
+            os.path.join(sf_small, "gram_lines.parquet"),
+            "--stop-words",
+            os.path.join(sf_small, "stop_words.parquet"),
+            "--on-error",
+            "quarantine",
+        ]
+    )
+    assert code == 0
+    report = [f for f in os.listdir(os.path.join(out, "report")) if f.startswith("part-")]
+    lines = open(os.path.join(out, "report", report[0]), encoding="utf-8").read().splitlines()
+    assert lines and all(line.count("\t") == 1 for line in lines)
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() > 0

@@ -36,6 +36,7 @@ CASES = [
     (latin.ranked_pairs, latin.RANKED_PAIRS_SQL),
     (latin.period_collocations, latin.PERIOD_COLLOCATIONS_SQL),
     (latin.whole_corpus_collocations, latin.WHOLE_CORPUS_COLLOCATIONS_SQL),
+    (latin.word_form_variants, latin.WORD_FORM_VARIANTS_SQL),
     (raw_lines.ingest_lines, raw_lines.INGEST_LINES_SQL),
     (raw_lines.ingest_rejects, raw_lines.INGEST_REJECTS_SQL),
     (raw_lines.ingest_quality_by_shard, raw_lines.INGEST_QUALITY_BY_SHARD_SQL),
@@ -66,6 +67,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     hebrew.hebrew_score_stage,
     latin.latin_decade_collocations,
     latin.latin_rejects,
+    latin.word_form_variants,
     raw_lines.ingest_quality_by_shard,
     raw_lines.duplicate_lines,
     raw_lines.shard_completeness,
