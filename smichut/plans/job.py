@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smichut.operators.counting import contingency
 from smichut.operators.scoring import score_pairs, with_relative_npmi
@@ -149,8 +148,3 @@ class CollocationJob:
 
 def rejects_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/rejects"
-
-
-def order_result(df: DataFrame, *cols: str) -> DataFrame:
-    """Sort small result tables for display."""
-    return df.orderBy(*[F.col(c) for c in cols])

@@ -58,7 +58,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf_small, query, sql):
+def test_matches_its_sql(spark, sf_small, query, sql):
     assert_same_rows(query(spark, sf_small), sql, sf_small)
 
 
@@ -78,6 +78,6 @@ ODD_CASES = [c for c in CASES if c[0] in (
 
 
 @pytest.mark.parametrize("query, sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, query, sql):
+def test_odd_rows_match_their_sql(spark, odd_dir, query, sql):
     """Nulls, repeated rows and repeated keys."""
     assert_same_rows(query(spark, odd_dir), sql, odd_dir)

@@ -126,3 +126,22 @@ def test_rank_all_matches_a_single_task_ranking(spark):
     w = Window.partitionBy("decade").orderBy(F.col("npmi").desc(), "w1", "w2")
     exact = {(r.decade, r.w1, r.w2): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == exact
+
+
+def test_word_counts_and_bounds(spark):
+    from smichut.operators.counting import (
+        first_word_counts,
+        pair_counts,
+        period_bounds,
+        period_totals,
+        second_word_counts,
+    )
+
+    df = spark.createDataFrame(corpus_rows(8), "w1 string, w2 string, year int, occ bigint")
+    pairs = pair_counts(clean_pairs(df, "letters", None))
+    n = {r.decade: r.n for r in period_totals(pairs).collect()}
+    for marg, col in ((first_word_counts(pairs), "c1"), (second_word_counts(pairs), "c2")):
+        sums = marg.groupBy("decade").agg(F.sum(col).alias("t")).collect()
+        assert {r.decade: r.t for r in sums} == n
+    bounds = period_bounds(pairs).first()
+    assert (bounds.min_decade, bounds.max_decade) == (min(n), max(n))
