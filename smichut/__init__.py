@@ -7,7 +7,7 @@ every period are reported under an absolute or a relative score threshold.
 
 Every operator is a lazy ``DataFrame -> DataFrame`` function built from Spark
 SQL expressions, so Catalyst plans the whole job; the package never collects
-data to the driver.
+data to the Spark driver.
 """
 
 __version__ = "0.1.0"

@@ -161,14 +161,25 @@ def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_collocation_counts(
-    records: DataFrame, stop_words: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+    records: DataFrame,
+    stop_words: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    refresh: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Running pair counts per (decade, w1, w2) in checkpointed state.
 
     Each batch appends the pairs whose count changed, with their new totals,
     to ``out_dir/pair_updates`` and quarantines its malformed records in
     ``out_dir/rejects``. Counts only grow, so a pair's current count is the
-    largest it has reported."""
+    largest it has reported.
+
+    With ``refresh`` (the keyword arguments of :func:`current_collocations`,
+    e.g. ``{"min_npmi": 0.8, "rel_min_npmi": 0.5}``) every batch also
+    rewrites the top list from the counts so far into
+    ``out_dir/collocations``; every score of a touched decade moves with n,
+    so the list is recomputed rather than patched."""
     root = out_dir.rstrip("/")
     parsed = ingest.parse_lines(records)
     typed = ingest.typed_lines(parsed, keep=())
@@ -177,6 +188,9 @@ def start_collocation_counts(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, f"{root}/pair_updates", batch_id)
+        if refresh is not None:
+            top = current_collocations(batch.sparkSession, root, **refresh)
+            write_batch_once(top, f"{root}/collocations", batch_id)
 
     counts_query = _run(
         running.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/counts", available_now
@@ -197,6 +211,11 @@ def current_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return updates.groupBy("decade", "w1", "w2").agg(F.max("c").alias("c"))
 
 
+def latest_collocations(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The top list written by the newest refreshed batch, if any."""
+    return latest_batch(spark, f"{out_dir.rstrip('/')}/collocations")
+
+
 def current_collocations(
     spark: SparkSession, out_dir: str, min_npmi: float, rel_min_npmi: float, k: int = 10, min_count: int = 1
 ) -> DataFrame:
