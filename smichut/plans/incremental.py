@@ -105,17 +105,29 @@ class CountsTable:
         return MergeResult(version, touched, new_shards.count())
 
 
-def rescore_touched(counts: DataFrame, touched: DataFrame, scores_path: str) -> None:
-    """Rewrite the saved scores of the touched decades only.
+def rescore_touched(counts: DataFrame, touched: DataFrame, scores_path: str) -> list[str]:
+    """Rewrite the saved scores of the touched decades only; returns the
+    replaced partition folder names.
 
     Every pair of a touched decade is rescored, since its ``n`` and
-    marginals changed. The write overwrites just those decade partitions
-    (dynamic partition overwrite); the other partitions stay as they are.
+    marginals changed. The rescored decades are written to a hidden attempt
+    folder first; once that write is committed, each touched ``decade=X``
+    folder of the scores stage is swapped for the new one and the old folder
+    is moved aside to a hidden ``.replaced-*`` name. Untouched partitions are
+    never opened.
     """
+    spark = counts.sparkSession
     rescored = score_pairs(counts.join(small_side(touched), "decade", "left_semi"))
-    (
-        rescored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("decade")
-        .parquet(scores_path)
-    )
+    attempt = storage.attempt_path(scores_path)
+    stages.write_stage(rescored, attempt, "parquet", ("decade",))
+    root = scores_path.rstrip("/")
+    replaced = []
+    for name in storage.list_names(spark, attempt):
+        if not name.startswith("decade="):
+            continue
+        target = f"{root}/{name}"
+        if storage.exists(spark, target):
+            storage.rename(spark, target, storage.hidden_sibling(target, "replaced"))
+        storage.rename(spark, f"{attempt}/{name}", target)
+        replaced.append(name)
+    return replaced

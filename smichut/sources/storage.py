@@ -54,26 +54,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def _sibling(path: str, tag: str) -> str:
-    # A leading underscore hides the folder from Spark's file listing, so an
-    # unfinished attempt is never read as part of a table in the parent folder.
+def hidden_sibling(path: str, tag: str) -> str:
+    # A leading dot hides the folder from Spark's file listing (a leading
+    # underscore does not when the name holds "=", as partition folders do),
+    # so an unfinished attempt is never read as part of a table.
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{tag}-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/.{tag}-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def attempt_path(path: str) -> str:
     """A fresh, hidden sibling folder for one write attempt of ``path``."""
-    return _sibling(path, "attempt")
+    return hidden_sibling(path, "attempt")
 
 
 def publish(spark: SparkSession, attempt: str, path: str) -> None:
     """Move a committed attempt folder into place.
 
     An earlier, incomplete output at ``path`` is moved aside to a hidden
-    ``_replaced-*`` sibling rather than deleted.
+    ``.replaced-*`` sibling rather than deleted.
     """
     if not is_committed(spark, attempt):
         raise RuntimeError(f"attempt {attempt} was not committed")
     if exists(spark, path):
-        rename(spark, path, _sibling(path, "replaced"))
+        rename(spark, path, hidden_sibling(path, "replaced"))
     rename(spark, attempt, path)

@@ -55,7 +55,8 @@ def test_publish_never_exposes_a_partial_stage(spark):
     df = spark.range(5).withColumn("decade", F.lit(1990))
     stages.write_stage(df, f"{out}/s", "parquet")
     assert storage.is_committed(spark, f"{out}/s")
-    assert not any(n.startswith("_attempt") for n in os.listdir(out) if not n.startswith("_"))
+    assert os.listdir(out) == ["s"]
+    assert spark.read.parquet(f"{out}/s").count() == 5
 
 
 def test_job_reuses_complete_stages_and_redoes_partial_ones(spark, sf_small):
