@@ -126,8 +126,13 @@ def latin_decade_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latin_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined rows with their reason, as the job writes them."""
-    return latin_reject_rows(latin_rows(spark, data_dir), latin_stop_words(spark, data_dir))
+    """The quarantined rows with their reason, written beside the counts
+    stage as the job does and read back."""
+    out = run_dir(spark, "latin-rejects")
+    rows, stops = latin_rows(spark, data_dir), latin_stop_words(spark, data_dir)
+    stages.write_stage(latin_reject_rows(rows, stops), rejects_path(out), "parquet", ())
+    CollocationJob(spark, out, 0.7, 0.0001).counts(clean_pairs(rows, LETTERS, stops))
+    return spark.read.parquet(rejects_path(out)).select("w1", "w2", "year", "occ", "reason")
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from smichut.operators.cleaning import clean_pairs
 from smichut.plans.job import extract_collocations
 from smichut.plans.sql_text import LETTER_WORD_RE, scores_sql, selection_sql
-from smichut.sources import corpus, pages
+from smichut.plans.workspace import run_dir
+from smichut.sources import corpus, pages, stages
 from smichut.sources.schemas import PAGE_TEXTS, STOP_WORDS, VOLUMES
 
 LETTERS = "letters"
@@ -27,9 +28,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def page_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated adjacent word pairs of the page texts: page_id, pos, w1, w2,
-    year, occ, lang. Pages that cannot be dated are left out; see
-    :func:`page_year_rejects`."""
-    return pages.page_bigrams(*_inputs(spark, data_dir))
+    year, occ, lang. Pages that cannot be dated are written to a quarantine
+    table (``rejects`` of the run folder) and left out."""
+    texts, volumes = _inputs(spark, data_dir)
+    out = run_dir(spark, "page-bigrams")
+    stages.write_stage(pages.page_year_rejects(texts, volumes), f"{out}/rejects", "parquet", ())
+    return pages.page_bigrams(texts, volumes)
 
 
 def page_year_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
