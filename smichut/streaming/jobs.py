@@ -44,11 +44,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tupl
 
 def latest_batch(spark: SparkSession, root: str) -> DataFrame | None:
     """The rows of the newest committed batch under ``root``."""
-    ids = [
-        int(name.split("=", 1)[1])
-        for name in storage.list_names(spark, root)
-        if name.startswith("batch_id=") and storage.is_committed(spark, f"{root}/{name}")
-    ]
+    ids = _committed_ids(spark, root)
     if not ids:
         return None
     return spark.read.parquet(_batch_path(root, max(ids)))
@@ -167,6 +163,7 @@ def start_collocation_counts(
     checkpoint: str,
     available_now: bool = True,
     refresh: dict | None = None,
+    compact_every: int = 20,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Running pair counts per (decade, w1, w2) in checkpointed state.
 
@@ -179,7 +176,12 @@ def start_collocation_counts(
     e.g. ``{"min_npmi": 0.8, "rel_min_npmi": 0.5}``) every batch also
     rewrites the top list from the counts so far into
     ``out_dir/collocations``; every score of a touched decade moves with n,
-    so the list is recomputed rather than patched."""
+    so the list is recomputed rather than patched.
+
+    Every ``compact_every`` batches the current counts are written as a
+    snapshot to ``out_dir/pair_snapshots``; readers start from the newest
+    snapshot and read only the updates after it, so reading stays
+    proportional to the number of pairs, not to the stream's age."""
     root = out_dir.rstrip("/")
     parsed = ingest.parse_lines(records)
     typed = ingest.typed_lines(parsed, keep=())
@@ -188,6 +190,10 @@ def start_collocation_counts(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, f"{root}/pair_updates", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            write_batch_once(
+                current_pair_counts(batch.sparkSession, root), f"{root}/pair_snapshots", batch_id
+            )
         if refresh is not None:
             top = current_collocations(batch.sparkSession, root, **refresh)
             write_batch_once(top, f"{root}/collocations", batch_id)
@@ -205,10 +211,29 @@ def start_collocation_counts(
     return counts_query, rejects_query
 
 
+def _committed_ids(spark: SparkSession, root: str) -> list[int]:
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in storage.list_names(spark, root)
+        if name.startswith("batch_id=") and storage.is_committed(spark, f"{root}/{name}")
+    )
+
+
 def current_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running counts as of the last committed batch: decade, w1, w2, c."""
-    updates = spark.read.parquet(f"{out_dir.rstrip('/')}/pair_updates")
-    return updates.groupBy("decade", "w1", "w2").agg(F.max("c").alias("c"))
+    """The running counts as of the last committed batch: decade, w1, w2, c.
+
+    The newest snapshot, if any, plus the updates of later batches; a pair's
+    count is the largest it has reported, since counts only grow."""
+    root = out_dir.rstrip("/")
+    cols = ["decade", "w1", "w2", "c"]
+    snapshots = _committed_ids(spark, f"{root}/pair_snapshots")
+    updates = spark.read.parquet(f"{root}/pair_updates")
+    if snapshots:
+        last = snapshots[-1]
+        base = spark.read.parquet(f"{root}/pair_snapshots/batch_id={last}").select(*cols)
+        later = updates.where(F.col("batch_id") > last).select(*cols)
+        updates = base.unionByName(later)
+    return updates.select(*cols).groupBy("decade", "w1", "w2").agg(F.max("c").alias("c"))
 
 
 def latest_collocations(spark: SparkSession, out_dir: str) -> DataFrame | None:

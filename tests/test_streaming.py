@@ -44,3 +44,29 @@ def test_decade_totals_count_every_record(spark, sf_small):
     got = {r.decade: (r.lines, r.n) for r in jobs.decade_totals(spark, f"{root}/out").collect()}
     exact = hebrew_pairs(spark, sf_small).groupBy("decade").agg(F.count("*").alias("l"), F.sum("occ").alias("n"))
     assert got == {r.decade: (r.l, r.n) for r in exact.collect()}
+
+
+def test_collocation_counts_with_snapshots(spark, sf_small):
+    from smichut.operators.counting import pair_counts
+    from smichut.plans.hebrew import hebrew_pairs, hebrew_stop_words
+
+    root = tempfile.mkdtemp(prefix="smichut-stream-")
+    lines = hebrew_lines(spark, sf_small)
+    shards = sorted(r.shard for r in lines.select("shard").distinct().collect())
+    for i, shard in enumerate(shards):
+        lines.where(F.col("shard") == shard).write.parquet(f"{root}/landing/{i}")
+    queries = jobs.start_collocation_counts(
+        jobs.record_stream(spark, f"{root}/landing/*/*.parquet", 1),
+        hebrew_stop_words(spark, sf_small),
+        f"{root}/out",
+        f"{root}/cp",
+        compact_every=3,
+    )
+    for q in queries:
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in jobs.current_pair_counts(spark, f"{root}/out").collect())
+    exact = sorted(tuple(r) for r in pair_counts(hebrew_pairs(spark, sf_small)).collect())
+    assert got == exact
+    import os
+
+    assert any(n.startswith("batch_id=") for n in os.listdir(f"{root}/out/pair_snapshots"))
