@@ -74,3 +74,28 @@ def test_job_reuses_complete_stages_and_redoes_partial_ones(spark, sf_small):
 def test_job_needs_its_thresholds(spark, sf_small):
     with pytest.raises(TypeError):
         run_hebrew_job(spark, hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small), _fresh())
+
+
+def _shortest_java_layout(x: float) -> str:
+    """Shortest round-trip digits (Python repr) in Java's double layout."""
+    from decimal import Decimal
+
+    if 1e-3 <= abs(x) < 1e7:
+        r = repr(x) if "e" not in repr(x) else format(x, "f")
+        return r if "." in r else r + ".0"
+    sign, digits, exp = Decimal(repr(x)).as_tuple()
+    text = "".join(map(str, digits))
+    mantissa = text.rstrip("0") or "0"
+    return ("-" if sign else "") + mantissa[0] + "." + (mantissa[1:] or "0") + "E" + str(len(text) + exp - 1)
+
+
+def test_scores_render_as_shortest_decimals(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = [round(rnd.uniform(-1, 1), 9) for _ in range(3000)]
+    values += [round(rnd.uniform(-0.001, 0.001), 9) for _ in range(1000)]
+    values = [v for v in values if v != 0.0] + [1.0, -1.0, 0.0005, 0.001, -0.000999999]
+    df = spark.createDataFrame([(v,) for v in values], "npmi double")
+    for r in df.select("npmi", F.col("npmi").cast("string").alias("s")).collect():
+        assert r.s == _shortest_java_layout(r.npmi), r
