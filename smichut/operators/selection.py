@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Rank order: score descending, then the words in code-point order (Spark
 # compares strings by their UTF-8 bytes, which is code-point order).
@@ -78,29 +77,6 @@ def select_collocations(
     return top_k(chosen, k, keys).select(*keys, "rank", "w1", "w2", "c", "npmi")
 
 
-def _local_positions(keys: Sequence[str]):
-    """Per-partition running position within each key group of sorted rows."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        seen: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            group = pdf[list(keys)].apply(tuple, axis=1) if len(keys) > 1 else pdf[keys[0]]
-            pos = pdf.groupby(group, sort=False).cumcount() + 1
-            base = group.map(lambda g: seen.get(g, 0))
-            pdf = pdf.assign(_part=part, _pos=(pos + base).astype("int64"))
-            last = pdf.groupby(group, sort=False)["_pos"].max()
-            for g, v in last.items():
-                seen[g] = int(v)
-            yield pdf
-
-    return run
-
-
 def rank_all(
     df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
 ) -> DataFrame:
@@ -109,12 +85,14 @@ def rank_all(
 
     Rows are range-partitioned and sorted on ``(keys, order)`` (Spark samples
     the boundaries, so a large group is spread over many tasks) and
-    checkpointed, which fixes the partition boundaries and the order. Each task numbers its rows per
-    group; the per-partition group sizes, one row per partition and group,
-    give every partition its offset, and the rank is offset plus position.
+    checkpointed, which fixes the partition boundaries and the row order.
+    In that table ``monotonically_increasing_id()`` is the partition number
+    shifted left by 33 bits plus the row's position, and a group's rows are
+    contiguous in each partition; so a row's position in its group's share
+    of a partition is its id minus the smallest id of that share. The shares'
+    sizes, one row per partition and group, give each share its offset, and
+    the rank is offset plus position. Everything runs in the JVM.
     """
-    from pyspark.sql import functions as G
-
     from smichut.operators.sizing import saved_in_order, small_side
 
     keys = list(keys)
@@ -123,23 +101,22 @@ def rank_all(
     ordered = saved_in_order(
         df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
     )
-    sizes = ordered.groupBy(G.spark_partition_id().alias("_part"), *keys).agg(
-        G.count(G.lit(1)).alias("_size")
+    columns = list(ordered.columns)
+    numbered = ordered.withColumns(
+        {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
+    shares = numbered.groupBy("_part", *keys).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first")
     )
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = small_side(
-        sizes.select(
-            "_part", *keys, G.coalesce(G.sum("_size").over(before), G.lit(0)).alias("_offset")
+        shares.select(
+            "_part",
+            *keys,
+            "_first",
+            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         )
     )
-    columns = list(ordered.columns)
-    schema = StructType(
-        list(ordered.schema.fields)
-        + [StructField("_part", IntegerType()), StructField("_pos", LongType())]
-    )
-    numbered = ordered.mapInPandas(_local_positions(keys), schema)
     ranked = numbered.join(offsets, ["_part", *keys])
-    rank = (G.col("_offset") + G.col("_pos")).cast("int").alias("rank")
+    rank = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias("rank")
     return ranked.select(*columns, rank)
