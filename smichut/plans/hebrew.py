@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smichut.operators import counting, selection, sketches
-from smichut.operators.cleaning import clean_pairs
+from smichut.functions.periods import period_of
+from smichut.functions.words import is_word
+from smichut.operators.cleaning import clean_pairs, stop_word_flag
 from smichut.operators.scoring import with_relative_npmi
 from smichut.operators.sizing import saved, small_side
 from smichut.plans.job import (
@@ -95,13 +97,61 @@ def run_hebrew_job(
     job = CollocationJob(
         spark, out_dir, min_npmi, rel_min_npmi, k=k, min_count=min_count, stage_format=stage_format
     )
-    bigrams = None
     if not job.is_complete("counts"):
-        if on_error == "quarantine" and not stages.stage_is_complete(spark, rejects_path(out_dir)):
-            parsed = ingest.parse_lines(lines)
-            stages.write_stage(ingest.rejected_lines(parsed), rejects_path(out_dir), "parquet", ())
-        bigrams = clean_hebrew(lines, stop_words, on_error=on_error)
-    return job.run(bigrams)
+        if on_error == "quarantine":
+            pairs, rejects = pairs_and_rejects(lines, stop_words)
+            if not stages.stage_is_complete(spark, rejects_path(out_dir)):
+                stages.write_stage(rejects, rejects_path(out_dir), "parquet", ())
+            job.counts(None, pairs=pairs)
+        else:
+            job.counts(clean_hebrew(lines, stop_words, on_error=on_error))
+    return job.run(None)
+
+
+def pairs_and_rejects(
+    lines: DataFrame, stop_words: DataFrame, period_years: int = 10
+) -> tuple[DataFrame, DataFrame]:
+    """The decade pair counts (decade, w1, w2, c) and the quarantine (shard,
+    rec_key, line, reason) of a raw corpus, from one scan of it.
+
+    Lines are parsed once. Kept pairs and malformed lines go through one
+    aggregation: a kept row's key is its (decade, w1, w2), a malformed line's
+    key is its own row id, so pairs are summed (partially, before the
+    shuffle) while each malformed line passes through unchanged. The result
+    is saved once, partitioned by kind, and both outputs read from it.
+    Corpora without ``shard`` or ``rec_key`` (plain text or SequenceFiles)
+    get NULL there.
+    """
+    for name, sql_type in (("shard", "string"), ("rec_key", "bigint")):
+        if name not in lines.columns:
+            lines = lines.withColumn(name, F.lit(None).cast(sql_type))
+    parsed = ingest.parse_lines(lines)
+    ok = F.col("reason").isNull()
+    flagged = stop_word_flag(parsed, stop_words)
+    letters = F.coalesce(is_word("w1", HEBREW) & is_word("w2", HEBREW), F.lit(False))
+    keep = ~ok | (letters & ~F.col("stop_hit"))
+    unified = flagged.where(keep).select(
+        F.when(ok, F.lit("pair")).otherwise(F.lit("reject")).alias("kind"),
+        F.when(ok, period_of(F.col("year"), period_years)).alias("decade"),
+        F.when(ok, F.col("w1")).alias("w1"),
+        F.when(ok, F.col("w2")).alias("w2"),
+        F.when(~ok, F.col("shard")).alias("shard"),
+        F.when(~ok, F.col("rec_key")).alias("rec_key"),
+        F.when(~ok, F.col("line")).alias("line"),
+        F.col("reason"),
+        F.when(~ok, F.monotonically_increasing_id()).alias("_row"),
+        F.when(ok, F.col("occ")).alias("occ"),
+    )
+    grouped = unified.groupBy(
+        "kind", "decade", "w1", "w2", "shard", "rec_key", "line", "reason", "_row"
+    ).agg(F.sum("occ").alias("c"))
+    spark = lines.sparkSession
+    path = run_dir(spark, "pairs-and-rejects")
+    stages.write_stage(grouped, path, "parquet", ("kind",))
+    table = spark.read.parquet(path)
+    pairs = table.where(F.col("kind") == "pair").select("decade", "w1", "w2", "c")
+    rejects = table.where(F.col("kind") == "reject").select("shard", "rec_key", "line", "reason")
+    return pairs, rejects
 
 
 def _job(spark: SparkSession, data_dir: str, label: str, min_npmi: float, rel_min_npmi: float):

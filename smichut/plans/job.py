@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smichut.operators.counting import contingency
+from smichut.operators.counting import contingency, contingency_from_pairs
 from smichut.operators.scoring import score_pairs, with_relative_npmi
 from smichut.operators.selection import select_collocations
 from smichut.operators.sizing import saved
@@ -102,12 +102,16 @@ class CollocationJob:
             self.spark, self.path(stage), stage, self.stage_format, self.period_col
         )
 
-    def counts(self, bigrams: DataFrame | None) -> DataFrame:
-        """Stage 1: contingency counts of a cleaned corpus."""
+    def counts(self, bigrams: DataFrame | None, pairs: DataFrame | None = None) -> DataFrame:
+        """Stage 1: contingency counts of a cleaned corpus, or of an already
+        aggregated pair table ``period, w1, w2, c``."""
         if not self.is_complete("counts"):
-            if bigrams is None:
+            if pairs is not None:
+                counts = contingency_from_pairs(pairs, [self.period_col])
+            elif bigrams is None:
                 raise ValueError("the counts stage is incomplete and no corpus was given")
-            counts = contingency(bigrams, [self.period_col])
+            else:
+                counts = contingency(bigrams, [self.period_col])
             stages.write_stage(
                 counts, self.path("counts"), self.stage_format, (self.period_col,)
             )

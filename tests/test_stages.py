@@ -99,3 +99,16 @@ def test_scores_render_as_shortest_decimals(spark):
     df = spark.createDataFrame([(v,) for v in values], "npmi double")
     for r in df.select("npmi", F.col("npmi").cast("string").alias("s")).collect():
         assert r.s == _shortest_java_layout(r.npmi), r
+
+
+def test_job_quarantine_matches_the_ingest_rejects(spark, sf_small):
+    from smichut.plans.raw_lines import INGEST_REJECTS_SQL
+    from tests.compare import assert_same_rows
+
+    out = _fresh()
+    run_hebrew_job(
+        spark, hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small), out, 0.8, 0.5,
+        on_error="quarantine",
+    )
+    rejects = spark.read.parquet(f"{out}/rejects").select("shard", "rec_key", "line", "reason")
+    assert_same_rows(rejects, INGEST_REJECTS_SQL, sf_small)
