@@ -1,6 +1,6 @@
 """Command line: run the staged collocation job on a raw 2-gram line corpus.
 
-    spark-submit smichut/__main__.py OUT MIN_NPMI REL_MIN_NPMI --lines PATH --stop-words PATH
+    python -m smichut OUT MIN_NPMI REL_MIN_NPMI --lines PATH --stop-words PATH
 
 ``--lines`` is a Parquet table of records (``shard, rec_key, line,
 loaded_at``) or, with ``--text``, a folder of text shards, one record per
