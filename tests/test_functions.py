@@ -52,7 +52,7 @@ def test_periods_truncate_toward_zero(spark):
 def test_words_and_tokens(spark):
     # Made-up words for the test.
     df = spark.createDataFrame(
-        [("שלום",), ("ש",), ("שָלום",), ("צה״ל",), ("Ünïcode",), ("éte",), ("ab1",), ("a b",)],
+        [("שלום",), ("ש",), ("שָלום",), ("צה״ל",), ("Ünïcode",), ("e\u0301te",), ("\u00e9te",), ("ab1",), ("a b",)],
         "w string",
     )
     got = {r.w: (r.h, r.l) for r in df.select("w", is_word("w", "hebrew").alias("h"), is_word("w", "letters").alias("l")).collect()}
@@ -61,7 +61,8 @@ def test_words_and_tokens(spark):
     assert got["שָלום"] == (False, False)
     assert got["צה״ל"] == (False, False)
     assert got["Ünïcode"] == (False, True)
-    assert got["éte"] == (False, False)
+    assert got["e\u0301te"] == (False, False)  # decomposed: a combining mark fails
+    assert got["\u00e9te"] == (False, True)  # precomposed letter passes
     assert got["ab1"] == (False, False)
     assert got["a b"] == (False, False)
     t = spark.createDataFrame([("The  cat-\nsat\tDown.",)], "text string").select(tokens("text").alias("t"))
