@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from smichut.llm.tokens import encoded, id_lists, tokenizer_file
+from smichut.llm.tokens import (
+    KEPT_PIECES,
+    PLAIN,
+    PLAIN_WORDS,
+    byte_level,
+    encoded,
+    id_lists,
+    tokenizer_file,
+)
 
 
 class BoundaryEncoder:
@@ -40,6 +49,7 @@ class BoundaryEncoder:
         size = self.tokenizer.get_vocab_size()
         self.text = np.array([self.tokenizer.id_to_token(i) for i in range(size)], dtype=object)
         self.kept: dict[bytes, bytes] = {}
+        self.words: dict[str, list[int]] = {}
         # Neighbours inside tokens; those that end a word are told apart.
         self.joined: set[str] = set()
         self.joined_last: set[str] = set()
@@ -58,8 +68,22 @@ class BoundaryEncoder:
             cuts.append(len(word) - 1)
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
+    def word_ids(self, word: str) -> list[int]:
+        """Token ids of a word, each fragment encoded by itself."""
+        found = self.words.get(word)
+        if found is None:
+            *inner, last = self.fragments(word)
+            found = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
+            found += [token.id for token in self.last.tokenize(last)]
+            if len(self.words) < KEPT_PIECES:
+                self.words[word] = found
+        return found
+
     def piece_ids(self, piece: str) -> list[int]:
         """Token ids of a piece of text without white space around it."""
+        if PLAIN.fullmatch(piece):
+            words = map(byte_level, PLAIN_WORDS.findall(piece.lower()))
+            return [i for word in words for i in self.word_ids(word)]
         ids: list[int] = []
         for part in self.special_text.split(piece):
             if part in self.special:
@@ -67,15 +91,12 @@ class BoundaryEncoder:
             elif part:
                 clean = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean):
-                    *inner, last = self.fragments(word)
-                    for fragment in inner:
-                        ids += [token.id for token in self.inner.tokenize(fragment)]
-                    ids += [token.id for token in self.last.tokenize(last)]
+                    ids += self.word_ids(word)
         return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """32-bit token ids of each text."""
-        pieces = lambda missing: [np.array(self.piece_ids(p.decode()), np.int32).tobytes() for p in missing]
+        pieces = lambda missing: [array("i", self.piece_ids(p.decode())).tobytes() for p in missing]
         return list(encoded(texts, bytes.split, pieces, self.kept))
 
     def decode(self, ids: np.ndarray) -> str:

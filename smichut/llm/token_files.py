@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from smichut.llm.tokens import encoded, tokenizer_file
+from smichut.llm.tokens import KEPT_PIECES, PLAIN, PLAIN_WORDS, byte_level, encoded, tokenizer_file
 from smichut.operators.sizing import small_side
 from smichut.plans.workspace import run_dir
 
@@ -49,6 +50,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
         levels = max(1, int(tokens.max(initial=0)).bit_length())
+        tokens = tokens.astype(np.uint16 if levels <= 16 else np.uint32)
         planes = []
         for level in reversed(range(levels)):
             ones = (tokens >> level & 1).astype(bool)
@@ -125,31 +127,59 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, as unsigned 32-bit integers."""
-        out = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.size, kind)
         for level, plane in enumerate(reversed(range(len(self.planes)))):
             bits, below = self._bits(plane), out
             zeros = self.size - int(np.count_nonzero(bits))
-            out = np.empty(self.size, np.uint32)
+            out = np.empty(self.size, kind)
             out[~bits] = below[:zeros]
-            out[bits] = below[zeros:] | np.uint32(1 << level)
-        return out
+            out[bits] = below[zeros:] | kind(1 << level)
+        return out.astype(np.uint32)
+
+
+# Marks the first piece of a text; no valid text holds a lone surrogate.
+_FIRST = "\ud800"
 
 
 class _Encoder:
     """Encodes texts in pieces cut before a space that a word follows, where
-    the tokenizer's split pattern always parts tokens."""
+    the tokenizer's split pattern always parts tokens. Pieces lack that space,
+    all but the first."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.kept: dict[str, bytes] = {}
-        self.cut = re.compile(r"(?= [^\s\u180e])")
+        self.words: dict[str, bytes] = {}
+        self.cut = re.compile(r" (?=[^\s\u180e])")
+
+    def word(self, word: str) -> bytes:
+        """Tokens of a word that the split pattern leaves whole."""
+        found = self.words.get(word)
+        if found is None:
+            found = array("i", [token.id for token in self.model.tokenize(byte_level(word))]).tobytes()
+            if len(self.words) < KEPT_PIECES:
+                self.words[word] = found
+        return found
+
+    def split(self, text: str) -> list[str]:
+        pieces = self.cut.split(text)
+        pieces[0] = _FIRST + pieces[0]
+        return pieces
 
     def pieces(self, missing: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-        return [np.array(e.ids, np.int32).tobytes() for e in found]
+        whole = [piece[1:] if piece[:1] == _FIRST else " " + piece for piece in missing]
+        other = [piece for piece in whole if not PLAIN.fullmatch(piece)]
+        encodings = self.tokenizer.encode_batch(other, add_special_tokens=False)
+        found = {piece: array("i", e.ids).tobytes() for piece, e in zip(other, encodings)}
+        return [
+            found[piece] if piece in found else b"".join(map(self.word, PLAIN_WORDS.findall(piece)))
+            for piece in whole
+        ]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        return encoded(texts, self.cut.split, self.pieces, self.kept)
+        return encoded(texts, self.split, self.pieces, self.kept)
 
 
 @lru_cache(maxsize=2)

@@ -3,16 +3,38 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 # Pieces kept by a worker. Frequent pieces come early, so the first ones stay.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 200_000
 
 # Characters of text that are split into pieces at a time.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
+
+# Latin letters that no normalization changes but for their case.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+
+# Pieces of such letters and ASCII punctuation, with at most a space before
+# them. Without digits, apostrophes and "<", every split pattern in use parts
+# them just where letters and punctuation meet.
+PLAIN = re.compile(rf" ?[{LATIN}!-&(-/:;=-@\[-`{{-~]+")
+PLAIN_WORDS = re.compile(rf" ?[{LATIN}]+| ?[^ {LATIN}]+")
+
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the
+# others as the characters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def byte_level(text: str) -> str:
+    """``text`` with one character for each of its bytes."""
+    if text.isascii() and text.isprintable():
+        return text.replace(" ", "\u0120")
+    return text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
 
 
 def tokenizer_file(path: str | None, name: str) -> str:
