@@ -26,6 +26,7 @@ from smichut.llm.tokens import (
     byte_level,
     encoded,
     id_lists,
+    sliced,
     tokenizer_file,
 )
 
@@ -49,7 +50,9 @@ class BoundaryEncoder:
         size = self.tokenizer.get_vocab_size()
         self.text = np.array([self.tokenizer.id_to_token(i) for i in range(size)], dtype=object)
         self.kept: dict[bytes, bytes] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        # The smallest integers that hold every id.
+        self.kind = "H" if size <= 1 << 16 else "I"
         # Neighbours inside tokens; those that end a word are told apart.
         self.joined: set[str] = set()
         self.joined_last: set[str] = set()
@@ -68,35 +71,34 @@ class BoundaryEncoder:
             cuts.append(len(word) - 1)
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         """Token ids of a word, each fragment encoded by itself."""
         found = self.words.get(word)
         if found is None:
             *inner, last = self.fragments(word)
-            found = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
-            found += [token.id for token in self.last.tokenize(last)]
+            ids = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
+            ids += [token.id for token in self.last.tokenize(last)]
+            found = array(self.kind, ids).tobytes()
             if len(self.words) < KEPT_PIECES:
                 self.words[word] = found
         return found
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def piece_ids(self, piece: str) -> bytes:
         """Token ids of a piece of text without white space around it."""
         if PLAIN.fullmatch(piece):
-            words = map(byte_level, PLAIN_WORDS.findall(piece.lower()))
-            return [i for word in words for i in self.word_ids(word)]
-        ids: list[int] = []
+            return b"".join([self.word_ids(byte_level(word)) for word in PLAIN_WORDS.findall(piece.lower())])
+        ids: list[bytes] = []
         for part in self.special_text.split(piece):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array(self.kind, [self.special[part]]).tobytes())
             elif part:
                 clean = self.tokenizer.normalizer.normalize_str(part)
-                for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean):
-                    ids += self.word_ids(word)
-        return ids
+                ids += [self.word_ids(word) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)]
+        return b"".join(ids)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """32-bit token ids of each text."""
-        pieces = lambda missing: [array("i", self.piece_ids(p.decode())).tobytes() for p in missing]
+        """Token ids of each text, packed as integers of ``kind``."""
+        pieces = lambda missing: [self.piece_ids(piece.decode()) for piece in missing]
         return list(encoded(texts, bytes.split, pieces, self.kept))
 
     def decode(self, ids: np.ndarray) -> str:
@@ -118,7 +120,8 @@ def with_token_ids(docs: DataFrame, path: str | None = None, out: str = "ids") -
     definition = tokenizer_file(path, "word_bpe_49k.json")
 
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(encoder(definition).encode([text or b"" for text in texts.to_pylist()]))
+        own = encoder(definition)
+        return id_lists([row for part in sliced(texts, b"") for row in own.encode(part)], own.kind)
 
     return docs.withColumn(out, F.arrow_udf(encode, "array<int>")(F.col("text").cast("binary")))
 

@@ -50,6 +50,8 @@ def features(data: bytes) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language: every way to part up to six
     languages in two, seeded random ways for more."""
+    if languages < 2:
+        return np.empty((languages, 0), np.int8)
     if languages <= 6:
         columns = [(1, *rest) for rest in product((1, -1), repeat=languages - 1) if -1 in rest]
         return np.array(columns, np.int8).reshape(-1, languages).T

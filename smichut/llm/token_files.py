@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from smichut.llm.tokens import KEPT_PIECES, PLAIN, PLAIN_WORDS, byte_level, encoded, tokenizer_file
+from smichut.llm.tokens import KEPT_PIECES, PLAIN, PLAIN_WORDS, byte_level, encoded, sliced, tokenizer_file
 from smichut.operators.sizing import small_side
 from smichut.plans.workspace import run_dir
 
@@ -215,8 +215,8 @@ def write_token_files(docs: DataFrame, folder: str, path: str | None = None) ->
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
 
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for doc_id, row in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            tokens = (row for part in sliced(batch.column("text"), "") for row in encoder.encode(part))
+            for doc_id, row in zip(batch.column("doc_id").to_pylist(), tokens):
                 ids.append(doc_id)
                 rows.append(row + end)
                 size += len(row) // 4 + 1

@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 
 # Pieces kept by a worker. Frequent pieces come early, so the first ones stay.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 150_000
+
+# Texts taken out of an Arrow batch at a time.
+SLICE = 256
 
 # Characters of text that are split into pieces at a time.
 BLOCK_CHARS = 1 << 20
@@ -72,8 +75,17 @@ def encoded(
         start = end
 
 
-def id_lists(rows: list[bytes]) -> pa.Array:
-    """Rows of 32-bit token ids as an array of lists."""
-    offsets = np.cumsum([0, *(len(row) // 4 for row in rows)])
-    ids = np.frombuffer(b"".join(rows), np.int32)
+def sliced(texts: pa.Array, empty: str | bytes) -> Iterator[list]:
+    """The texts in lists of bounded length, null ones as ``empty``."""
+    for start in range(0, len(texts), SLICE):
+        yield [text or empty for text in texts.slice(start, SLICE).to_pylist()]
+
+
+def id_lists(rows: list[bytes], kind: str) -> pa.Array:
+    """Rows of token ids, packed as integers of ``kind``, as an array of lists."""
+    size = np.dtype(kind).itemsize
+    offsets = np.cumsum([0, *(len(row) // size for row in rows)])
+    ids = np.empty(offsets[-1], np.int32)
+    for row, start, end in zip(rows, offsets, offsets[1:]):
+        ids[start:end] = np.frombuffer(row, kind)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
