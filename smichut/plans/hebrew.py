@@ -90,18 +90,25 @@ def run_hebrew_job(
     ``on_error="fail"`` (default) stops at the first malformed line;
     ``"quarantine"`` writes malformed lines with their reason to
     ``out_dir/rejects`` and goes on. Complete stages of an earlier run with
-    the same ``out_dir`` are reused; see :class:`CollocationJob`.
+    the same ``out_dir`` are reused if the same input and parameters made them;
+    see :class:`CollocationJob`.
     """
     if on_error not in ingest.ON_ERROR:
         raise ValueError(f"on_error must be one of {ingest.ON_ERROR}, not {on_error!r}")
     job = CollocationJob(
-        spark, out_dir, min_npmi, rel_min_npmi, k=k, min_count=min_count, stage_format=stage_format
+        spark,
+        out_dir,
+        min_npmi,
+        rel_min_npmi,
+        k=k,
+        min_count=min_count,
+        stage_format=stage_format,
+        source=stages.origin_of(lines, stop_words, on_error),
     )
     if not job.is_complete("counts"):
         if on_error == "quarantine":
             pairs, rejects = pairs_and_rejects(lines, stop_words)
-            if not stages.stage_is_complete(spark, rejects_path(out_dir)):
-                stages.write_stage(rejects, rejects_path(out_dir), "parquet", ())
+            stages.write_stage(rejects, rejects_path(out_dir), "parquet", ())
             job.counts(None, pairs=pairs)
         else:
             job.counts(clean_hebrew(lines, stop_words, on_error=on_error))
@@ -374,9 +381,9 @@ def rising_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = hebrew_scores(spark, data_dir).where(F.col("npmi").isNotNull() & (F.col("c") >= 5))
     now = s.select("decade", "w1", "w2", "npmi")
     before = s.select(
-        (F.col("decade") + 10).alias("decade"), "w1", "w2", F.col("npmi").alias("prev_npmi")
+        (F.col("decade").cast("long") + 10).alias("decade"), "w1", "w2", F.col("npmi").alias("prev_npmi")
     )
-    joined = now.join(before, ["decade", "w1", "w2"]).withColumn(
+    joined = now.join(before, ["decade", "w1", "w2"]).withColumn("decade", F.col("decade").cast("int")).withColumn(
         "gain", F.col("npmi") - F.col("prev_npmi")
     )
     order = (F.col("gain").desc(), F.col("w1").asc(), F.col("w2").asc())
@@ -411,7 +418,7 @@ def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_collocations_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected pairs that were not selected in the previous decade."""
     chosen = saved(strict_collocations(spark, data_dir))
-    previous = chosen.select((F.col("decade") + 10).alias("decade"), "w1", "w2")
+    previous = chosen.select((F.col("decade").cast("long") + 10).alias("decade"), "w1", "w2")
     return chosen.join(previous, ["decade", "w1", "w2"], "left_anti").select(
         "decade", "rank", "w1", "w2", "npmi"
     )

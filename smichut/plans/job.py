@@ -78,8 +78,11 @@ class CollocationJob:
     ``out_dir/report``
         the text report, ``period<TAB>npmi w1 w2`` in period and rank order.
 
-    A stage that is already complete (committed) is reused; an incomplete one
-    is redone from scratch in a fresh attempt folder and swapped in.
+    A complete (committed) stage is reused if the same ``source`` and
+    parameters made it: the selection and the report depend on the thresholds,
+    ``k`` and ``min_count``, the counts and scores do not. Any other stage is
+    redone from scratch in a fresh attempt folder and swapped in. ``source``
+    stands for the corpus, see :func:`smichut.sources.stages.origin_of`.
     """
 
     spark: SparkSession
@@ -90,12 +93,20 @@ class CollocationJob:
     min_count: int = 1
     period_col: str = "decade"
     stage_format: str = "parquet"
+    source: str = ""
+
+    def origin(self, stage: str) -> str:
+        """What makes a stage, as a digest."""
+        made_by = [self.source, self.period_col, self.stage_format]
+        if stage in ("collocations", "report"):
+            made_by += [float(self.min_npmi), float(self.rel_min_npmi), self.k, self.min_count]
+        return stages.origin_of(*made_by)
 
     def path(self, stage: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{stage}"
 
     def is_complete(self, stage: str) -> bool:
-        return stages.stage_is_complete(self.spark, self.path(stage))
+        return stages.stage_is_complete(self.spark, self.path(stage), self.origin(stage))
 
     def _read(self, stage: str) -> DataFrame:
         return stages.read_stage(
@@ -113,7 +124,7 @@ class CollocationJob:
             else:
                 counts = contingency(bigrams, [self.period_col])
             stages.write_stage(
-                counts, self.path("counts"), self.stage_format, (self.period_col,)
+                counts, self.path("counts"), self.stage_format, (self.period_col,), self.origin("counts")
             )
         return self._read("counts")
 
@@ -122,7 +133,7 @@ class CollocationJob:
         if not self.is_complete("scores"):
             scored = score_pairs(self.counts(bigrams))
             stages.write_stage(
-                scored, self.path("scores"), self.stage_format, (self.period_col,)
+                scored, self.path("scores"), self.stage_format, (self.period_col,), self.origin("scores")
             )
         return self._read("scores")
 
@@ -137,12 +148,12 @@ class CollocationJob:
                 min_count=self.min_count,
                 keys=(self.period_col,),
             )
-            stages.write_stage(chosen, self.path("collocations"), "parquet", ())
+            stages.write_stage(chosen, self.path("collocations"), "parquet", (), self.origin("collocations"))
         result = self.spark.read.parquet(self.path("collocations")).select(
             self.period_col, "rank", "w1", "w2", "c", "npmi"
         )
         if not self.is_complete("report"):
-            stages.write_report(result, self.path("report"), self.period_col)
+            stages.write_report(result, self.path("report"), self.period_col, self.origin("report"))
         return result
 
     def run(self, bigrams: DataFrame | None) -> DataFrame:

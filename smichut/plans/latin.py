@@ -83,11 +83,11 @@ def run_latin_job(
 ) -> DataFrame:
     """The staged job on typed rows: rejects, counts and scores stages
     partitioned by decade, the selection and the text report."""
-    job = CollocationJob(spark, out_dir, min_npmi, rel_min_npmi, k=k, min_count=min_count)
+    source = stages.origin_of(rows, stop_words)
+    job = CollocationJob(spark, out_dir, min_npmi, rel_min_npmi, k=k, min_count=min_count, source=source)
     bigrams = None
     if not job.is_complete("counts"):
-        if not stages.stage_is_complete(spark, rejects_path(out_dir)):
-            stages.write_stage(latin_reject_rows(rows, stop_words), rejects_path(out_dir), "parquet", ())
+        stages.write_stage(latin_reject_rows(rows, stop_words), rejects_path(out_dir), "parquet", ())
         bigrams = clean_pairs(rows, LETTERS, stop_words)
     return job.run(bigrams)
 

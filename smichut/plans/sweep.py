@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from smichut.operators.cleaning import with_period
 from smichut.operators.scoring import with_relative_npmi
-from smichut.operators.selection import select_collocations
-from smichut.operators.sizing import saved
+from smichut.operators.selection import top_k
+from smichut.operators.sizing import saved, small_side
 from smichut.plans.hebrew import hebrew_pairs
 from smichut.plans.latin import latin_pairs
 from smichut.plans.job import score_table
@@ -24,40 +24,36 @@ from smichut.plans.sql_text import LETTER_WORD_RE, HEBREW_WORD_RE, hebrew_lines_
 from smichut.sources import corpus
 from smichut.sources.schemas import SCORE_SETTINGS
 
-# Settings are run parameters; a table larger than this is not a sweep.
-MAX_SETTINGS = 1_000
-
 CORPORA = {"hebrew": hebrew_pairs, "letters": latin_pairs}
 
 
 def run_sweep(spark: SparkSession, data_dir: str, settings: DataFrame) -> DataFrame:
-    """``setting_id, period, rank, w1, w2, c, npmi`` for every setting."""
-    rows = settings.limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} threshold settings")
-    yearly: dict[str, DataFrame] = {}
-    shares: dict[tuple[str, int], DataFrame] = {}
+    """``setting_id, period, rank, w1, w2, c, npmi`` for every setting.
+
+    Each corpus is cleaned once and each of its period lengths scored once. The
+    settings are joined to those scores, so any number of them is one plan.
+    """
+    kinds = settings.select("alphabet", "period_years").distinct().collect()
+    unknown = {kind.alphabet for kind in kinds} - set(CORPORA)
+    if unknown:
+        raise ValueError(f"unknown alphabets {sorted(map(str, unknown))} in the settings")
+    yearly = {name: saved(CORPORA[name](spark, data_dir, 1, "year")) for name in sorted({k.alphabet for k in kinds})}
     results = []
-    for s in sorted(rows, key=lambda r: r.setting_id):
-        if s.alphabet not in CORPORA:
-            raise ValueError(f"unknown alphabet {s.alphabet!r} in setting {s.setting_id}")
-        if s.alphabet not in yearly:
-            # Each corpus is parsed and cleaned once, at yearly resolution.
-            yearly[s.alphabet] = saved(CORPORA[s.alphabet](spark, data_dir, 1, "year"))
-        key = (s.alphabet, int(s.period_years))
-        if key not in shares:
-            pairs = with_period(yearly[s.alphabet], int(s.period_years), "year", "period")
-            scores = score_table(pairs.select("period", "w1", "w2", "occ"), ["period"])
-            shares[key] = saved(with_relative_npmi(scores, ["period"]))
-        chosen = select_collocations(
-            shares[key],
-            float(s.min_npmi),
-            float(s.rel_min_npmi),
-            int(s.top_k),
-            int(s.min_count),
-            keys=("period",),
+    for alphabet, years in sorted((kind.alphabet, int(kind.period_years)) for kind in kinds):
+        pairs = with_period(yearly[alphabet], years, "year", "period")
+        scores = score_table(pairs.select("period", "w1", "w2", "occ"), ["period"])
+        shares = saved(with_relative_npmi(scores, ["period"]))
+        own = small_side(settings.where((F.col("alphabet") == alphabet) & (F.col("period_years") == years)))
+        passes = (F.col("c") >= F.col("min_count")) & (
+            (F.col("npmi") >= F.col("min_npmi")) | (F.col("rel_npmi") >= F.col("rel_min_npmi"))
+        )
+        most = own.agg(F.max("top_k")).first()[0] or 0
+        chosen = top_k(shares.join(own, passes), most, ("setting_id", "period"))
+        results.append(
+            chosen.where(F.col("rank") <= F.col("top_k")).select(
+                "setting_id", "period", "rank", "w1", "w2", "c", "npmi"
+            )
         )
-        results.append(chosen.select(F.lit(s.setting_id).cast("bigint").alias("setting_id"), "*"))
     if not results:
         schema = "setting_id bigint, period int, rank int, w1 string, w2 string, c bigint, npmi double"
         return spark.createDataFrame([], schema)

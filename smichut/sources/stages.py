@@ -9,6 +9,8 @@ half-written stage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +49,14 @@ def _writer(df: DataFrame, fmt: str, partition_by: tuple[str, ...]):
 
 
 def write_stage(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ("decade",)
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = ("decade",),
+    origin: str | None = None,
 ) -> str:
-    """Write a stage atomically and return its path.
+    """Write a stage atomically and return its path. ``origin`` stands for what
+    made the stage (see :func:`origin_of`) and is kept with it.
 
     The rows are not shuffled by period for the write: that would put each
     period in one task. Every task writes its share of each period's folder.
@@ -57,10 +64,30 @@ def write_stage(
     spark = df.sparkSession
     attempt = storage.attempt_path(path)
     _writer(df, fmt, partition_by).save(attempt)
-    storage.publish(spark, attempt, path)
+    _publish(spark, attempt, path, origin)
     return path
 
 
+def _publish(spark: SparkSession, attempt: str, path: str, origin: str | None) -> None:
+    if origin:
+        storage.touch(spark, f"{attempt}/_made_by-{origin}")
+    storage.publish(spark, attempt, path)
+
+
+def origin_of(*parts: object) -> str:
+    """A digest of what makes a stage: parameters, and the tables it is
+    computed from, with their files' names, sizes and times of change."""
+    told = []
+    for part in parts:
+        if isinstance(part, DataFrame):
+            files = storage.described_files(part.sparkSession, part.inputFiles())
+            plan = part._jdf.queryExecution().analyzed().canonicalized().toString()
+            told.append((files or part.semanticHash(), plan))
+        else:
+            told.append(part)
+    return hashlib.sha256(repr(told).encode()).hexdigest()[:32]
+
+
 def read_stage(
     spark: SparkSession,
     path: str,
@@ -83,8 +110,11 @@ def read_stage(
     return df.select(*[f.name for f in schema])
 
 
-def stage_is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the stage folder holds a committed write."""
+def stage_is_complete(spark: SparkSession, path: str, origin: str | None = None) -> bool:
+    """True when the stage folder holds a committed write, made from ``origin``
+    if that is given."""
+    if origin and not storage.exists(spark, f"{path.rstrip('/')}/_made_by-{origin}"):
+        return False
     return storage.is_committed(spark, path)
 
 
@@ -98,7 +128,9 @@ def report_lines(collocations: DataFrame, period_col: str = "decade") -> DataFra
     )
 
 
-def write_report(collocations: DataFrame, path: str, period_col: str = "decade") -> str:
+def write_report(
+    collocations: DataFrame, path: str, period_col: str = "decade", origin: str | None = None
+) -> str:
     """Write the text report: one UTF-8 line per selected pair, ordered by
     period and rank.
 
@@ -114,5 +146,5 @@ def write_report(collocations: DataFrame, path: str, period_col: str = "decade")
     )
     attempt = storage.attempt_path(path)
     lines.write.mode("errorifexists").text(attempt)
-    storage.publish(spark, attempt, path)
+    _publish(spark, attempt, path, origin)
     return path

@@ -9,6 +9,7 @@ stage folder either holds a complete, committed output (with Spark's
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def described_files(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of each file, in order of the paths. Each
+    folder is listed once."""
+    wanted = {unquote(path) for path in paths}
+    found = []
+    for folder in sorted({path.rpartition("/")[0] for path in wanted}):
+        fs, p = _fs_path(spark, folder)
+        for entry in fs.listStatus(p):
+            path = f"{folder}/{entry.getPath().getName()}"
+            if path in wanted:
+                found.append((path, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
 def hidden_sibling(path: str, tag: str) -> str:
     # A leading dot hides the folder from Spark's file listing (a leading
     # underscore does not when the name holds "=", as partition folders do),

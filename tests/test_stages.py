@@ -64,13 +64,29 @@ def test_job_reuses_complete_stages_and_redoes_partial_ones(spark, sf_small):
     lines, stops = hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small)
     first = run_hebrew_job(spark, lines, stops, out, 0.8, 0.5, on_error="quarantine").collect()
     counts_files = sorted(os.listdir(f"{out}/counts"))
-    job = CollocationJob(spark, out, 0.8, 0.5)
+    job = CollocationJob(spark, out, 0.8, 0.5, source=stages.origin_of(lines, stops, "quarantine"))
     assert all(job.is_complete(s) for s in ("counts", "scores", "collocations", "report"))
     again = run_hebrew_job(spark, lines, stops, out, 0.8, 0.5, on_error="quarantine").collect()
     assert sorted(again) == sorted(first)
     assert sorted(os.listdir(f"{out}/counts")) == counts_files
 
 
+def test_job_redoes_what_other_inputs_and_parameters_made(spark, sf_small):
+    out = _fresh()
+    lines, stops = hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small)
+    run = lambda folder, rows, *args, **more: sorted(run_hebrew_job(spark, rows, stops, folder, *args, **more).collect())
+    files = lambda stage: sorted(os.listdir(f"{out}/{stage}"))
+    run(out, lines, 0.8, 0.5, on_error="quarantine")
+    counts, scores = files("counts"), files("scores")
+    stricter = run(out, lines, 0.95, 0.5, k=3, on_error="quarantine")
+    assert stricter == run(_fresh(), lines, 0.95, 0.5, k=3, on_error="quarantine")
+    assert (files("counts"), files("scores")) == (counts, scores)
+    fewer = lines.where(F.col("rec_key") % 2 == 0)
+    assert run(out, fewer, 0.8, 0.5, on_error="quarantine") == run(_fresh(), fewer, 0.8, 0.5, on_error="quarantine")
+    with pytest.raises(Exception, match="malformed|MALFORMED|line"):
+        run(out, lines, 0.8, 0.5)
+
+
 def test_job_needs_its_thresholds(spark, sf_small):
     with pytest.raises(TypeError):
         run_hebrew_job(spark, hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small), _fresh())
