@@ -1,133 +1,131 @@
-"""Incremental maintenance of the counts table as shards arrive.
-
-The counts table is a sequence of immutable versions under one root folder:
-``root/v<N>/counts`` (the contingency counts, partitioned by decade) and
-``root/v<N>/shards`` (the names of the shards merged so far). A merge builds
-version N+1 in a hidden attempt folder and renames it into place only when
-both parts are written, so a failed merge leaves the table as it was.
-
-A merge adds the cleaned pair sums of its new shards to the pair counts
-(an upsert by ``(decade, w1, w2)``), recomputes ``c1``, ``c2`` and ``n`` for
-the decades those shards touch and carries the other decades over unchanged.
-Shards already merged are skipped, so merging a shard twice changes nothing.
+"""Incremental maintenance of counts and scores as shards arrive.
+
+Tables are kept in versions. A version is one small file that names, for every
+decade, the folder with its current rows. A change writes the decades that it
+touches into a new folder and then adds the next version file; all other
+decades stay where they are. Readers see the old or the new version in full,
+and a change that stops midway leaves a folder that no version names.
+
+A merge adds the cleaned pair sums of new shards to the counts and recomputes
+``c1``, ``c2`` and ``n`` of the decades those shards touch. Scores remember
+which folders of the counts they were made from, so rescoring finds what is out
+of date by itself, even if an earlier run stopped before it.
+
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smichut.operators.counting import contingency_from_pairs, pair_counts
 from smichut.operators.scoring import score_pairs
 from smichut.operators.sizing import saved, small_side
 from smichut.sources import stages, storage
-from smichut.sources.schemas import COUNTS
+from smichut.sources.schemas import COUNTS, SCORES
+
+_VERSION = re.compile(r"v(\d+)\.json")
+
+
+class DecadeTable:
+    """A table with a ``decade`` column, kept in versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def version(self) -> int:
+        """The newest version; 0 before the first change."""
+        names = storage.list_names(self.spark, f"{self.root}/versions")
+        return max((int(m[1]) for m in map(_VERSION.fullmatch, names) if m), default=0)
+
+    def state(self) -> dict:
+        """What the newest version file says."""
+        version = self.version()
+        if not version:
+            return {"decades": {}}
+        file = self.spark.read.text(f"{self.root}/versions/v{version}.json", wholetext=True)
+        return json.loads(file.first().value)
+
+    def read(self, decades: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``decades``, given as the keys of
+        ``state()["decades"]``."""
+        folders = self.state()["decades"]
+        wanted = folders if decades is None else decades
+        paths = [f"{self.root}/data/{folders[decade]}/{decade}" for decade in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*paths).select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame, **facts: object) -> int:
+        """Put ``rows`` in place of all rows of their decades. ``facts`` are
+        kept in the version file. Returns the new version."""
+        decades, version = self.state()["decades"], self.version() + 1
+        folder = f"write=w{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/data/{folder}"
+        stages.write_stage(rows, path)
+        written = [name for name in storage.list_names(self.spark, path) if name.startswith("decade=")]
+        state = {"decades": decades | dict.fromkeys(written, folder), **facts}
+        storage.write_text(self.spark, f"{self.root}/versions/v{version}.json", json.dumps(state))
+        return version
+
+
+class CountsTable(DecadeTable):
+    """Contingency counts, kept current by merging shards."""
 
-_VERSION = re.compile(r"^v(\d+)$")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, COUNTS)
 
+    def shards(self) -> DataFrame:
+        """Names of the shards merged so far (column ``shard``)."""
+        folders = self.state().get("shards", [])
+        if not folders:
+            return self.spark.createDataFrame([], "shard string")
+        return self.spark.read.schema("shard string").parquet(*(f"{self.root}/shards/{f}" for f in folders))
 
-@dataclass
-class MergeResult:
-    version: int
-    touched: DataFrame  # one row per touched decade
-    merged_shards: int
+    def merge(self, cleaned: DataFrame, shards: DataFrame | None = None) -> int:
+        """Merge the cleaned rows of new shards (``shard, decade, w1, w2,
+        occ``) and return the version that holds them.
+
+        ``shards`` names all shards that arrived, also those without a cleaned
+        row; by default it is those in ``cleaned``. Shards merged before are
+        skipped, so merge a shard once it is complete.
+        """
+        arrived = cleaned if shards is None else shards
+        known = small_side(self.shards().select(F.col("shard").alias("known")))
+        is_known = F.col("shard").eqNullSafe(F.col("known"))
+        new = saved(arrived.select("shard").distinct().join(known, is_known, "left_anti"))
+        if new.isEmpty():
+            return self.version()
+
+        delta = saved(pair_counts(cleaned.join(known, is_known, "left_anti")))
+        touched = small_side(delta.select("decade").distinct())
+        old = self.read().join(touched, "decade", "left_semi").select("decade", "w1", "w2", "c")
+        pairs = old.unionByName(delta).groupBy("decade", "w1", "w2").agg(F.sum("c").alias("c"))
+        counts = contingency_from_pairs(saved(pairs)).select(*COUNTS.fieldNames())
+        name = uuid.uuid4().hex[:12]
+        stages.write_stage(new, f"{self.root}/shards/{name}", "parquet", ())
+        return self.replace(counts, shards=[*self.state().get("shards", []), name])
 
 
-class CountsTable:
-    """A versioned counts table kept current by merging shards."""
+class ScoresTable(DecadeTable):
+    """Scores of all pairs in a counts table."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        found = []
-        for name in storage.list_names(self.spark, self.root):
-            m = _VERSION.match(name)
-            if m and storage.is_committed(self.spark, f"{self.root}/{name}"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def current_version(self) -> int:
-        v = self.versions()
-        return v[-1] if v else 0
-
-    def counts(self, version: int | None = None) -> DataFrame:
-        """The counts of a version (the latest by default): decade, w1, w2,
-        c, c1, c2, n."""
-        v = self.current_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], COUNTS)
-        return stages.read_stage(self.spark, f"{self.root}/v{v}/counts", "counts")
-
-    def shards(self, version: int | None = None) -> DataFrame:
-        """Names of the shards merged into a version (column ``shard``)."""
-        v = self.current_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], "shard string")
-        return self.spark.read.parquet(f"{self.root}/v{v}/shards")
-
-    def merge(self, cleaned: DataFrame) -> MergeResult:
-        """Merge the cleaned rows of new shards (``shard, decade, w1, w2,
-        occ``) into a new version; rows of already merged shards are
-        ignored."""
-        base = self.current_version()
-        known = small_side(self.shards(base).select("shard").distinct())
-        fresh = saved(cleaned.join(known, "shard", "left_anti"))
-        new_shards = fresh.select("shard").distinct()
-        if new_shards.limit(1).count() == 0:
-            return MergeResult(base, self.spark.createDataFrame([], "decade int"), 0)
-
-        delta = pair_counts(fresh)
-        touched = small_side(delta.select("decade").distinct())
-        old = self.counts(base)
-        old_touched = old.join(touched, "decade", "left_semi").select("decade", "w1", "w2", "c")
-        upserted = (
-            old_touched.unionByName(delta)
-            .groupBy("decade", "w1", "w2")
-            .agg(F.sum("c").alias("c"))
-        )
-        recounted = contingency_from_pairs(upserted)
-        carried = old.join(touched, "decade", "left_anti")
-        new_counts = carried.unionByName(recounted.select(*COUNTS.fieldNames()))
-        shards = self.shards(base).select("shard").unionByName(new_shards).distinct()
-
-        version = base + 1
-        target = f"{self.root}/v{version}"
-        attempt = storage.attempt_path(target)
-        stages.write_stage(new_counts, f"{attempt}/counts", "parquet", ("decade",))
-        stages.write_stage(shards, f"{attempt}/shards", "parquet", ())
-        storage.touch(self.spark, f"{attempt}/_SUCCESS")
-        storage.publish(self.spark, attempt, target)
-        return MergeResult(version, touched, new_shards.count())
-
-
-def rescore_touched(counts: DataFrame, touched: DataFrame, scores_path: str) -> list[str]:
-    """Rewrite the saved scores of the touched decades only; returns the
-    replaced partition folder names.
-
-    Every pair of a touched decade is rescored, since its ``n`` and
-    marginals changed. The rescored decades are written to a hidden attempt
-    folder first; once that write is committed, each touched ``decade=X``
-    folder of the scores stage is swapped for the new one and the old folder
-    is moved aside to a hidden ``.replaced-*`` name. Untouched partitions are
-    never opened.
-    """
-    spark = counts.sparkSession
-    rescored = score_pairs(counts.join(small_side(touched), "decade", "left_semi"))
-    attempt = storage.attempt_path(scores_path)
-    stages.write_stage(rescored, attempt, "parquet", ("decade",))
-    root = scores_path.rstrip("/")
-    replaced = []
-    for name in storage.list_names(spark, attempt):
-        if not name.startswith("decade="):
-            continue
-        target = f"{root}/{name}"
-        if storage.exists(spark, target):
-            storage.rename(spark, target, storage.hidden_sibling(target, "replaced"))
-        storage.rename(spark, f"{attempt}/{name}", target)
-        replaced.append(name)
-    return replaced
+        super().__init__(spark, root, SCORES)
+
+    def rescore(self, counts: CountsTable) -> list[str]:
+        """Score the decades whose counts changed since they were last scored,
+        in full, and return their names. Other decades are not read."""
+        current, made_from = counts.state()["decades"], self.state().get("made_from", {})
+        changed = sorted(decade for decade, folder in current.items() if made_from.get(decade) != folder)
+        if changed:
+            self.replace(score_pairs(counts.read(changed)).select(*SCORES.fieldNames()), made_from=current)
+        return changed

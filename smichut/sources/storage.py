@@ -3,7 +3,7 @@ object stores) through the session's Hadoop configuration.
 
 Stages are written to a fresh attempt folder and then renamed into place, so a
 stage folder either holds a complete, committed output (with Spark's
-``_SUCCESS`` marker) or does not exist. Nothing here deletes data.
+``_SUCCESS`` marker) or does not exist.
 """
 
 from __future__ import annotations
@@ -47,6 +47,22 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears at ``path`` whole or not at all."""
+    attempt = attempt_path(path)
+    fs, p = _fs_path(spark, attempt)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename(spark, attempt, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs_path(spark, path)
