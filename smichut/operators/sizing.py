@@ -11,9 +11,15 @@ corpus scan behind the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smichut.sources import storage
+
 # Rows below which a side table is broadcast. A per-period table has one row
 # per period, a stop list one row per word; both stay far below this.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -28,6 +34,24 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return table
 
 
+# Folders of the tables saved in the current block of `temporary_tables`.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`saved` writes inside the block when it
+    ends. Write results out before that: lazy ones still read those tables."""
+    made: list[str] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for path in made:
+            storage.remove(spark, path)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the session's
     checkpoint folder and return the table read back.
@@ -41,6 +65,9 @@ def saved(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     path = run_dir(spark, "saved")
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smichut.operators.cleaning import clean_pairs
 from smichut.operators.counting import contingency_from_pairs
 from smichut.operators.scoring import score_pairs
-from smichut.operators.sizing import saved
+from smichut.operators.sizing import saved, small_side, temporary_tables
 from smichut.plans.job import collocations_from_scores
 from smichut.sources import ingest, stages, storage
 from smichut.sources.schemas import GRAM_LINES
@@ -173,10 +173,10 @@ def start_collocation_counts(
     largest it has reported.
 
     With ``refresh`` (the keyword arguments of :func:`current_collocations`,
-    e.g. ``{"min_npmi": 0.8, "rel_min_npmi": 0.5}``) every batch also
-    rewrites the top list from the counts so far into
-    ``out_dir/collocations``; every score of a touched decade moves with n,
-    so the list is recomputed rather than patched.
+    e.g. ``{"min_npmi": 0.8, "rel_min_npmi": 0.5}``) every batch also writes
+    the top list into ``out_dir/collocations``. Every score of a decade moves
+    with its n, so the decades that a batch touches are selected anew; the
+    others are taken over. Other thresholds need another ``out_dir``.
 
     Every ``compact_every`` batches the current counts are written as a
     snapshot to ``out_dir/pair_snapshots``; readers start from the newest
@@ -195,8 +195,9 @@ def start_collocation_counts(
                 current_pair_counts(batch.sparkSession, root), f"{root}/pair_snapshots", batch_id
             )
         if refresh is not None:
-            top = current_collocations(batch.sparkSession, root, **refresh)
-            write_batch_once(top, f"{root}/collocations", batch_id)
+            with temporary_tables(batch.sparkSession):
+                top = _refreshed(batch.sparkSession, root, batch_id, refresh)
+                write_batch_once(top, f"{root}/collocations", batch_id)
 
     counts_query = _run(
         running.writeStream.outputMode("update").foreachBatch(each), f"{checkpoint}/counts", available_now
@@ -245,6 +246,20 @@ def current_collocations(
     spark: SparkSession, out_dir: str, min_npmi: float, rel_min_npmi: float, k: int = 10, min_count: int = 1
 ) -> DataFrame:
     """Each decade's strongest pairs from the running counts."""
-    pairs = saved(current_pair_counts(spark, out_dir))
-    scores = saved(score_pairs(contingency_from_pairs(pairs)))
-    return collocations_from_scores(scores, min_npmi, rel_min_npmi, k=k, min_count=min_count)
+    return _strongest(current_pair_counts(spark, out_dir), min_npmi, rel_min_npmi, k=k, min_count=min_count)
+
+
+def _strongest(pairs: DataFrame, min_npmi: float, rel_min_npmi: float, **limits: int) -> DataFrame:
+    scores = saved(score_pairs(contingency_from_pairs(saved(pairs))))
+    return collocations_from_scores(scores, min_npmi, rel_min_npmi, **limits)
+
+
+def _refreshed(spark: SparkSession, root: str, batch_id: int, refresh: dict) -> DataFrame:
+    """The top list after a batch whose pair updates are written."""
+    updates = spark.read.parquet(_batch_path(f"{root}/pair_updates", batch_id))
+    touched = small_side(updates.select("decade").distinct())
+    top = _strongest(current_pair_counts(spark, root).join(touched, "decade", "left_semi"), **refresh)
+    before = latest_collocations(spark, root)
+    if before is None:
+        return top
+    return top.unionByName(before.join(touched, "decade", "left_anti").select(*top.columns))

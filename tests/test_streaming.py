@@ -48,6 +48,9 @@ def test_decade_totals_count_every_record(spark, sf_small):
 
 def test_collocation_counts_with_snapshots(spark, sf_small):
     from smichut.operators.counting import pair_counts
+    from smichut.plans.job import extract_collocations
+    from smichut.plans.workspace import ensure_checkpoint_dir
+    from smichut.sources import storage
     from smichut.plans.hebrew import hebrew_pairs, hebrew_stop_words
 
     root = tempfile.mkdtemp(prefix="smichut-stream-")
@@ -56,14 +59,21 @@ def test_collocation_counts_with_snapshots(spark, sf_small):
     for i, shard in enumerate(shards):
         lines.where(F.col("shard") == shard).write.parquet(f"{root}/landing/{i}")
     queries = jobs.start_collocation_counts(
-        jobs.record_stream(spark, f"{root}/landing/*/*.parquet", 1),
+        jobs.record_stream(spark, f"{root}/landing/*/*.parquet", 2),
         hebrew_stop_words(spark, sf_small),
         f"{root}/out",
         f"{root}/cp",
-        compact_every=3,
+        refresh={"min_npmi": 0.8, "rel_min_npmi": 0.5},
+        compact_every=2,
     )
+    saved_tables = lambda: set(storage.list_names(spark, f"{ensure_checkpoint_dir(spark)}/runs"))
+    before = saved_tables()
     for q in queries:
         q.awaitTermination()
+    assert not saved_tables() - before  # each batch cleans up after itself
+    top = jobs.latest_collocations(spark, f"{root}/out").select("decade", "rank", "w1", "w2", "c", "npmi")
+    expected = extract_collocations(hebrew_pairs(spark, sf_small), 0.8, 0.5)
+    assert sorted(tuple(r) for r in top.collect()) == sorted(tuple(r) for r in expected.select(*top.columns).collect())
     got = sorted(tuple(r) for r in jobs.current_pair_counts(spark, f"{root}/out").collect())
     exact = sorted(tuple(r) for r in pair_counts(hebrew_pairs(spark, sf_small)).collect())
     assert got == exact
