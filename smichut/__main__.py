@@ -3,8 +3,9 @@
     python -m smichut OUT MIN_NPMI REL_MIN_NPMI --lines PATH --stop-words PATH
 
 ``--lines`` is a Parquet table of records (``shard, rec_key, line,
-loaded_at``) or, with ``--text``, a folder of text shards, one record per
-line. The output folder receives the counts, scores, collocations and report
+loaded_at``), with ``--text`` a folder of text shards, one record per line, or
+with ``--sequence`` a folder of Hadoop SequenceFiles whose values are records;
+these are converted to Parquet in ``OUT/lines`` first. The output folder receives the counts, scores, collocations and report
 stages; an interrupted run resumes from its complete stages.
 """
 
@@ -25,7 +26,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("min_npmi", type=float, help="absolute score threshold, inclusive")
     p.add_argument("rel_min_npmi", type=float, help="threshold on a pair's share of its decade's summed score")
     p.add_argument("--lines", required=True, help="raw 2-gram records")
-    p.add_argument("--text", action="store_true", help="--lines is a folder of text shards")
+    kind = p.add_mutually_exclusive_group()
+    kind.add_argument("--text", action="store_true", help="--lines is a folder of text shards")
+    kind.add_argument("--sequence", action="store_true", help="--lines is a folder of SequenceFiles")
     p.add_argument("--stop-words", required=True, help="stop list table (word, lang)")
     p.add_argument("--stop-list", default="he", help="lang of the stop list to use (default he)")
     p.add_argument("--k", type=int, default=10, help="pairs kept per decade (default 10)")
@@ -44,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("smichut").getOrCreate()
     if args.text:
         lines = corpus.read_text_shards(spark, args.lines)
+    elif args.sequence:
+        lines = corpus.converted_sequence_files(spark, args.lines, f"{args.out.rstrip('/')}/lines")
     else:
         lines = corpus.read_gram_lines(spark, args.lines)
     stops = corpus.read_stop_words(spark, args.stop_words, args.stop_list)

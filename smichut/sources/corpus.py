@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smichut.sources import schemas
+from smichut.sources import schemas, stages
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,12 +60,22 @@ def read_sequence_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Values of a Hadoop SequenceFile corpus (keys are discarded) as ``line``.
 
     SequenceFiles have no DataFrame reader, so this is the one place an RDD is
-    used; convert such a corpus to Parquet once and read that afterwards.
+    used; :func:`converted_sequence_files` reads such a corpus only once.
     """
     rdd = spark.sparkContext.sequenceFile(path).map(lambda kv: (kv[1],))
     return spark.createDataFrame(rdd, "line string")
 
 
+def converted_sequence_files(spark: SparkSession, path: str, converted: str) -> DataFrame:
+    """The lines of a SequenceFile corpus, converted to Parquet in the folder
+    ``converted`` unless it already holds those of the same files."""
+    # The binary reader lists the files; it does not open them here.
+    origin = stages.origin_of(spark.read.format("binaryFile").load(path))
+    if not stages.stage_is_complete(spark, converted, origin):
+        stages.write_stage(read_sequence_file_lines(spark, path), converted, "parquet", (), origin)
+    return spark.read.schema("line string").parquet(converted)
+
+
 def read_bigram_years(spark: SparkSession, path: str) -> DataFrame:
     """Typed yearly pair counts (w1, w2, year, occ, pages, volumes)."""
     return spark.read.schema(schemas.BIGRAM_YEARS).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from smichut.__main__ import parse_args
@@ -18,8 +20,6 @@ def test_arguments_parse():
 
 
 def test_command_line_run(spark, sf_small, tmp_path):
-    import os
-
     from smichut.__main__ import main
 
     out = str(tmp_path / "job")
@@ -41,3 +41,19 @@ def test_command_line_run(spark, sf_small, tmp_path):
     lines = open(os.path.join(out, "report", report[0]), encoding="utf-8").read().splitlines()
     assert lines and all(line.count("\t") == 1 for line in lines)
     assert spark.read.parquet(os.path.join(out, "rejects")).count() > 0
+
+
+def test_sequence_files_give_the_same_report(spark, sf_small, tmp_path):
+    from smichut.__main__ import main
+
+    table = os.path.join(sf_small, "gram_lines.parquet")
+    values = spark.read.parquet(table).select("line").rdd.map(lambda row: (None, row.line))
+    values.saveAsSequenceFile(str(tmp_path / "sequence"))
+
+    def report(name, *source):
+        out = str(tmp_path / name)
+        stops = os.path.join(sf_small, "stop_words.parquet")
+        main([out, "0.8", "0.5", "--lines", *source, "--stop-words", stops, "--on-error", "quarantine"])
+        return [row.value for row in spark.read.text(f"{out}/report").collect()]
+
+    assert report("a", str(tmp_path / "sequence"), "--sequence") == report("b", table)
