@@ -130,20 +130,20 @@ LEVELS = {3: "N", 0: "C", 1: "C1", 2: "C2"}
 
 
 def count_levels(bigrams: DataFrame, period_col: str = "decade") -> DataFrame:
-    """All four count granularities from one pass over the cleaned corpus:
+    """All four count granularities from one scan of the cleaned corpus:
     ``level, period, w1, w2, total``.
 
     ``N`` per period (w1, w2 NULL), ``C`` per pair, ``C1`` per first word
-    (w2 NULL) and ``C2`` per second word (w1 NULL), computed as grouping sets
-    so that one scan and one shuffle feed all four.
+    (w2 NULL) and ``C2`` per second word (w1 NULL). Yearly rows are summed
+    per pair first, so the grouping sets expand distinct pairs only.
     """
     p = F.col(period_col)
-    grouped = bigrams.groupingSets(
+    grouped = pair_counts(bigrams, (period_col,)).groupingSets(
         [[p], [p, F.col("w1"), F.col("w2")], [p, F.col("w1")], [p, F.col("w2")]],
         p,
         F.col("w1"),
         F.col("w2"),
-    ).agg(F.sum("occ").alias("total"), F.grouping_id().alias("_gid"))
+    ).agg(F.sum("c").alias("total"), F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 3, "N").when(F.col("_gid") == 0, "C").when(
         F.col("_gid") == 1, "C1"
     ).otherwise("C2")

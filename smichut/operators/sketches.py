@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smichut.operators.sizing import saved, small_side
+
 
 def approx_distinct_pairs(bigrams: DataFrame, period_col: str = "decade", rsd: float = 0.01) -> DataFrame:
     """``period, est_pairs``: HyperLogLog++ estimate of distinct (w1, w2) per
@@ -111,11 +113,10 @@ def approx_heavy_pairs(
     summaries = bigrams.select(period_col, "w1", "w2", "occ").mapInPandas(
         _misra_gries(capacity, period_col), schema
     )
-    merged = summaries.groupBy(period_col, "w1", "w2").agg(F.sum("c_est").alias("c_est"))
+    # Saved, as both the totals and the counters are read from it.
+    merged = saved(summaries.groupBy(period_col, "w1", "w2").agg(F.sum("c_est").alias("c_est")))
     totals = merged.where(F.col("w1").isNull()).select(period_col, F.col("c_est").alias("_n"))
     counters = merged.where(F.col("w1").isNotNull())
-    from smichut.operators.sizing import small_side
-
     joined = counters.join(small_side(totals), period_col)
     return joined.where(F.col("c_est") >= F.lit(share - error) * F.col("_n")).select(
         period_col, "w1", "w2", "c_est"

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from smichut.operators.sizing import saved, small_side
 from smichut.plans.hebrew import (
-    strict_collocations,
     clean_hebrew,
     hebrew_lines,
     hebrew_pairs,
     hebrew_scores,
     hebrew_stop_words,
 )
-from smichut.plans.job import extract_collocations
+from smichut.plans.job import collocations_from_scores, extract_collocations
 from smichut.plans.sql_text import hebrew_clean_sql, scores_sql, selection_sql
 
 WINDOW_YEARS = 30
@@ -30,11 +29,12 @@ def collocation_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pair selected in some decade (npmi >= 0.8 or share >= 0.5,
     ten per decade): its count and score in every decade where it is scored,
     and whether it was selected there."""
-    chosen = saved(strict_collocations(spark, data_dir))
+    scores = saved(hebrew_scores(spark, data_dir))
+    chosen = saved(collocations_from_scores(scores, 0.8, 0.5, k=10))
     # At most ten pairs per decade, so the list is small; it is size-checked.
     selected = small_side(chosen.select("w1", "w2").distinct())
     flags = chosen.select("decade", "w1", "w2", F.lit(True).alias("_sel"))
-    scored = hebrew_scores(spark, data_dir).join(selected, ["w1", "w2"], "left_semi")
+    scored = scores.join(selected, ["w1", "w2"], "left_semi")
     return scored.join(flags, ["decade", "w1", "w2"], "left").select(
         "w1",
         "w2",
@@ -77,10 +77,11 @@ def stop_word_candidates(
         F.struct(F.col("w1").alias("word"), F.col("occ").alias("occ")),
         F.struct(F.col("w2").alias("word"), F.col("occ").alias("occ")),
     )
-    words = pairs.select("decade", F.inline(sides)).groupBy("decade", "word").agg(
-        F.sum("occ").alias("occ")
+    words = saved(
+        pairs.select("decade", F.inline(sides)).groupBy("decade", "word").agg(F.sum("occ").alias("occ"))
     )
-    totals = small_side(pairs.groupBy("decade").agg((F.sum("occ") * 2).alias("positions")))
+    # Every occurrence of a pair counts twice, once for each of its words.
+    totals = small_side(words.groupBy("decade").agg(F.sum("occ").alias("positions")))
     shares = words.join(totals, "decade").withColumn("share", F.col("occ") / F.col("positions"))
     per_word = shares.groupBy("word").agg(
         F.count(F.lit(1)).alias("decades"),

@@ -58,10 +58,13 @@ def write_stage(
     """Write a stage atomically and return its path. ``origin`` stands for what
     made the stage (see :func:`origin_of`) and is kept with it.
 
-    The rows are not shuffled by period for the write: that would put each
-    period in one task. Every task writes its share of each period's folder.
+    Rows are brought together by period before the write, so the number of
+    files does not grow with tasks times periods. Adaptive execution puts small
+    periods in one task and splits large ones over several.
     """
     spark = df.sparkSession
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     attempt = storage.attempt_path(path)
     _writer(df, fmt, partition_by).save(attempt)
     _publish(spark, attempt, path, origin)

@@ -87,6 +87,15 @@ def test_job_redoes_what_other_inputs_and_parameters_made(spark, sf_small):
         run(out, lines, 0.8, 0.5)
 
 
+def test_a_stage_has_few_files_however_many_tasks_write_it(spark):
+    out = _fresh()
+    df = spark.range(0, 40_000, 1, 100).select("id", (F.col("id") % 10 * 10 + 1900).cast("int").alias("decade"))
+    stages.write_stage(df, f"{out}/s")
+    files = [name for _, _, names in os.walk(f"{out}/s") for name in names if name.endswith(".parquet")]
+    assert 10 <= len(files) <= 30  # 100 tasks with 10 decades each
+    assert spark.read.parquet(f"{out}/s").count() == 40_000
+
+
 def test_job_needs_its_thresholds(spark, sf_small):
     with pytest.raises(TypeError):
         run_hebrew_job(spark, hebrew_lines(spark, sf_small), hebrew_stop_words(spark, sf_small), _fresh())
