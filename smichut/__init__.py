@@ -5,9 +5,9 @@ and text corpora. Pairs are counted per period (a decade by default), scored
 by normalized pointwise mutual information (NPMI) and the strongest pairs of
 every period are reported under an absolute or a relative score threshold.
 
-Every operator is a lazy ``DataFrame -> DataFrame`` function built from Spark
-SQL expressions, so Catalyst plans the whole job; the package never collects
-data to the Spark driver.
+Operators take and return DataFrames and are built from Spark SQL expressions.
+Some save an intermediate table, or count a small one, while a query is put
+together; only data of bounded size reaches the Spark driver.
 """
 
 __version__ = "0.1.0"
