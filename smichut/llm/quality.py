@@ -4,7 +4,9 @@ Fixed rules reject texts that are too short or mostly repeat themselves. The
 others are judged by how unusual their statistics are for their language and
 source: the centre and scatter of each group come from its most central three
 quarters (minimum covariance determinant, found by concentration steps), and a
-document is rejected when its Mahalanobis distance from them is extreme.
+document is rejected when its Mahalanobis distance from them is extreme. Groups
+too small for estimates of their own are judged by those of their language, or
+of all documents where that is small too.
 
 Each concentration step is a pair of grouped aggregations over the saved
 statistics, so no group is ever gathered in one task.
@@ -38,8 +40,10 @@ LEAST_SPREAD = (0.5, 0.06, 0.12, 0.12)
 # once in ten million.
 MAX_DISTANCE = 38.2
 
-# Groups with fewer distinct vectors reject nothing by distance.
+# Groups with fewer distinct vectors are judged by the next wider group. The
+# widest, of all documents, may have any size.
 MIN_GROUP = 40
+_EVERYTHING = "all"
 
 _SYMBOL = np.array([b in b"#*$%&|<>" for b in range(256)])
 _STATISTICS = (
@@ -127,8 +131,8 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     """
     medians = [F.percentile_approx(F.col("v")[i], 0.5, 1000).alias(f"m{i}") for i in range(_DIM)]
     start = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
-    estimates = vectors.groupBy("grp").agg(F.count("*").alias("n"), *medians).select(
-        "grp", "n", F.array(*(f"m{i}" for i in range(_DIM))).alias("centre"),
+    estimates = vectors.groupBy("grp").agg(*medians).select(
+        "grp", F.array(*(f"m{i}" for i in range(_DIM))).alias("centre"),
         F.lit(start).alias("precision"),
     )
     sums = [F.count("*").cast("double"), *(F.sum(F.col("v")[i]) for i in range(_DIM))]
@@ -141,11 +145,10 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         reach = measured.groupBy("grp").agg(F.percentile_approx("d", CORE, 1000).alias("reach"))
         core = measured.join(small_side(reach), "grp").filter("d <= reach")
         estimates = (
-            core.groupBy("grp", "n")
+            core.groupBy("grp")
             .agg(F.array(*sums).alias("moments"))
             .select(
                 "grp",
-                "n",
                 F.transform(F.slice("moments", 2, _DIM), lambda x: x / F.col("moments")[0]).alias("centre"),
                 precision("moments").alias("precision"),
             )
@@ -153,13 +156,34 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return estimates
 
 
+def _groups() -> Column:
+    """The groups of a document, from narrow to wide."""
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    return F.array(F.to_json(F.struct("lang", "source")), language, F.lit(_EVERYTHING))
+
+
+def group_estimates(vectors: DataFrame) -> DataFrame:
+    """Per ``own``, the narrowest group, the robust estimates of the first of
+    its ``groups`` that is large enough. ``vectors`` has columns ``groups`` and
+    ``v``."""
+    members = saved(vectors.select(F.explode("groups").alias("grp"), "v").distinct())
+    large = members.groupBy("grp").count().filter((F.col("count") >= MIN_GROUP) | (F.col("grp") == _EVERYTHING))
+    wider = vectors.select("groups").distinct().select(
+        F.col("groups")[0].alias("own"), F.posexplode("groups").alias("width", "grp")
+    )
+    judges = saved(wider.join(small_side(large), "grp").groupBy("own").agg(F.min_by("grp", "width").alias("grp")))
+    used = small_side(judges.select("grp").distinct())
+    estimates = robust_estimates(members.join(used, "grp", "left_semi"))
+    return judges.join(small_side(estimates), "grp").select("own", "centre", "precision")
+
+
 def with_quality(docs: DataFrame, out: str = "quality") -> DataFrame:
     """Add the struct ``out``: the text statistics, ``base_failed`` (a fixed
     rule rejects the document), ``distance`` (null where none was measured) and
     ``kept``.
 
     ``docs`` needs ``text``, ``lang`` and ``source``; null languages and
-    sources are groups of their own. Copies of a text weigh once in the
+    sources count as values of their own. Copies of a text weigh once in the
     estimates and get the same verdict. Null and empty texts have no words and
     fail the fixed rules. Texts are read twice, once for the estimates and once
     for the verdicts, instead of being saved in between.
@@ -168,11 +192,10 @@ def with_quality(docs: DataFrame, out: str = "quality") -> DataFrame:
     measured = docs.withColumn(out, statistics(F.col("text").cast("binary")))
     n, repeated = F.col(f"{out}.n_words"), F.col(f"{out}.n_repeat_words")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    group, vector = F.to_json(F.struct("lang", "source")), F.array(*_vector(out))
-    vectors = saved(measured.filter(~failed).select(group.alias("grp"), vector.alias("v")).distinct())
-    estimates = robust_estimates(vectors).filter(F.col("n") >= MIN_GROUP)
-    side = small_side(estimates.select(F.struct("grp", "centre", "precision").alias("_estimate")))
-    judged = measured.join(side, group == F.col("_estimate.grp"), "left")
+    groups, vector = _groups(), F.array(*_vector(out))
+    vectors = saved(measured.filter(~failed).select(groups.alias("groups"), vector.alias("v")).distinct())
+    side = small_side(group_estimates(vectors).select(F.struct("own", "centre", "precision").alias("_estimate")))
+    judged = measured.join(side, groups[0] == F.col("_estimate.own"), "left")
     distance = F.when(~failed, _distance(vector, F.col("_estimate.centre"), F.col("_estimate.precision")))
     verdict = ~failed & ~F.coalesce(distance > MAX_DISTANCE, F.lit(False))
     result = F.struct(
