@@ -5,7 +5,8 @@ strings) are found by pattern. Other strings are searched for random stretches:
 a window slides over each candidate, keeping its character counts up to date,
 and marks the places where the Shannon entropy of the window exceeds what its
 character class allows for ordinary text. An allow-list exempts identifiers
-that look random but are public.
+that look random but are public. What stands beside a known secret or a public
+identifier in the same string is searched as if it stood alone.
 """
 
 from __future__ import annotations
@@ -41,15 +42,24 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
 )
 
-# Public identifiers and fillers that only look random.
+# Public identifiers and fillers that only look random, wherever they stand in
+# a string.
 ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*",
-    r".*(EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ).*",
-    r"(sha1|sha256|sha384|sha512|md5)[-=].*",
-    r"([A-Za-z]+[0-9]{0,4}[-_/=+]+)*[A-Za-z]*[0-9]{0,4}",
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])",
+    r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2,6}Z?)?(?![A-Za-z0-9])",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"EXAMPLE|example|0123456789|abcdefghij(klmnopqrstuvwxyz)?|ABCDEFGHIJ(KLMNOPQRSTUVWXYZ)?",
+    r"md5[-=]([0-9a-fA-F]{32}|[A-Za-z0-9+/_-]{22}(==)?)(?![A-Za-z0-9])",
+    r"sha1[-=]([0-9a-fA-F]{40}|[A-Za-z0-9+/_-]{27}=?)(?![A-Za-z0-9])",
+    r"sha256[-=]([0-9a-fA-F]{64}|[A-Za-z0-9+/_-]{43}=?)(?![A-Za-z0-9])",
+    r"sha384[-=]([0-9a-fA-F]{96}|[A-Za-z0-9+/_-]{64})(?![A-Za-z0-9])",
+    r"sha512[-=]([0-9a-fA-F]{128}|[A-Za-z0-9+/_-]{86}(==)?)(?![A-Za-z0-9])",
 )
 
+# Names: joined words with few digits.
+NAME = re.compile(r"([A-Za-z]+[0-9]{0,4}[-_/=+]+)*[A-Za-z]*[0-9]{0,4}")
+JOINERS = "+/_=-"
+
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -77,6 +87,23 @@ def random_stretches(candidate: str, threshold: float) -> list[tuple[int, int]]:
     return spans
 
 
+def rests(text: str, start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the sorted ``cuts`` leave of ``text[start:end]``, without the
+    character that joins it to a cut."""
+    found = []
+    at = start
+    for a, b in [*cuts, (end, end)]:
+        low, high = at, min(a, end)
+        if low > start and low < high and text[low] in JOINERS:
+            low += 1
+        if high < end and low < high and text[high - 1] in JOINERS:
+            high -= 1
+        if low < high:
+            found.append((low, high))
+        at = max(at, b)
+    return found
+
+
 def scanner(allowed: tuple[str, ...] = ALLOWED):
     """A function that lists a text's secrets as ``(kind, start, end)`` in
     code points, ordered by start and kind."""
@@ -93,10 +120,16 @@ def scanner(allowed: tuple[str, ...] = ALLOWED):
         for m in CANDIDATE.finditer(text):
             while at < len(known) and known[at][1] <= m.start():
                 at += 1
-            if at < len(known) and known[at][0] < m.end() or exempt.fullmatch(m[0]):
-                continue
-            threshold = next(bits for shape, bits in CLASSES if shape.fullmatch(m[0]))
-            found += [(m.start() + a, 3, m.start() + b) for a, b in random_stretches(m[0], threshold)]
+            cuts, k = [x.span() for x in exempt.finditer(text, *m.span()) if x[0]], at
+            while k < len(known) and known[k][0] < m.end():
+                cuts.append(known[k])
+                k += 1
+            for start, end in rests(text, *m.span(), sorted(cuts)):
+                rest = text[start:end]
+                if not CANDIDATE.fullmatch(rest) or NAME.fullmatch(rest):
+                    continue
+                threshold = next(bits for shape, bits in CLASSES if shape.fullmatch(rest))
+                found += [(start + a, 3, start + b) for a, b in random_stretches(rest, threshold)]
         return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
     return scan
@@ -108,8 +141,8 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 def with_secrets(docs: DataFrame, out: str = "secrets", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Add ``out``, an array of structs ``kind, start, end`` (code points, end
     exclusive) with every secret in ``text``, ordered by start and kind. Null
-    and empty texts have none. ``allowed`` exempts strings from the entropy
-    search only."""
+    and empty texts have none. ``allowed`` exempts what its patterns match from
+    the entropy search only."""
 
     @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
