@@ -7,6 +7,7 @@ inequality, a vector can have links into another cell only if it lies about as
 near to that cell's pivot as to its own; it is copied to those cells. Every cell
 then finds all links of its own vectors by itself. Crowded cells are compared
 in blocks, and only counts and the links that hold groups together leave a task.
+Vectors of each length have a space, pivots and cells of their own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from smichut.llm.components import components
 from smichut.operators.sizing import saved
 
-# Vectors meant to share a cell, the most pivots, and the vectors of a block.
+# Vectors meant to share a cell, the most pivots of a length, and the vectors of
+# a block.
 CELL = 4_000
 MAX_PIVOTS = 512
 BLOCK = 4_000
@@ -30,10 +32,10 @@ BLOCK = 4_000
 _SLACK = 1e-9
 
 
-def normalized(vector: list | None, length: int) -> bytes | None:
+def normalized(vector: list | None) -> bytes | None:
     """``vector`` with unit length as packed doubles, or null if it is null,
-    zero, of another ``length`` or holds null or non-finite components."""
-    if not vector or len(vector) != length or None in vector:
+    empty, zero or holds null or non-finite components."""
+    if not vector or None in vector:
         return None
     values = np.array(vector, np.float64)
     largest = np.abs(values).max()
@@ -47,35 +49,44 @@ def _matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), np.float64).reshape(len(packed), -1)
 
 
-def drawn_pivots(vectors: DataFrame, radius: float) -> np.ndarray:
-    """Up to ``MAX_PIVOTS`` vectors, at least ``radius`` apart."""
-    wanted = min(MAX_PIVOTS, vectors.count() // CELL + 1)
-    rows = vectors.orderBy(F.xxhash64("row"), "row").limit(wanted).select("v").collect()
-    kept: list[np.ndarray] = []
-    for row in rows:
-        pivot = np.frombuffer(row.v, np.float64)
-        if all(np.linalg.norm(pivot - other) > radius for other in kept):
-            kept.append(pivot)
-    return np.array(kept)
-
-
-def in_cells(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+def drawn_pivots(vectors: DataFrame, radius: float) -> dict[int, np.ndarray]:
+    """Up to ``MAX_PIVOTS`` vectors, at least ``radius`` apart, for each size in
+    bytes whose vectors need more than one cell."""
+    crowded = vectors.groupBy(F.length("v").alias("size")).count().filter(F.col("count") >= CELL).collect()
+    pivots = {}
+    for size, count in crowded:
+        wanted = min(MAX_PIVOTS, count // CELL + 1)
+        alike = vectors.filter(F.length("v") == size)
+        kept: list[np.ndarray] = []
+        for row in alike.orderBy(F.xxhash64("row"), "row").limit(wanted).select("v").collect():
+            pivot = np.frombuffer(row.v, np.float64)
+            if all(np.linalg.norm(pivot - other) > radius for other in kept):
+                kept.append(pivot)
+        pivots[size] = np.array(kept)
+    return pivots
+
+
+def in_cells(vectors: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
     """``vectors`` (``row``, ``label``, ``v``) in each ``cell`` that they belong
-    to; ``home`` marks the cell of the nearest pivot."""
-    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T)) + np.eye(len(pivots))
+    to; ``home`` marks the cell of the nearest pivot. No cell holds vectors of
+    different lengths."""
+    apart = {size: np.sqrt(np.maximum(0, 2 - 2 * p @ p.T)) + np.eye(len(p)) for size, p in pivots.items()}
 
     def assign(packed: pa.Array) -> pa.Array:
-        cosines = _matrix(packed) @ pivots.T
-        home = cosines.argmax(axis=1)
-        # How far the vector is from the plane half-way between two pivots.
-        beyond = (cosines.max(axis=1)[:, None] - cosines) / apart[home]
-        places = [
-            [{"cell": int(cell), "home": bool(cell == own)} for cell in np.flatnonzero(row <= radius + _SLACK)]
-            for row, own in zip(beyond, home)
-        ]
-        return pa.array(places, pa.list_(pa.struct([("cell", pa.int32()), ("home", pa.bool_())])))
-
-    assigned = F.arrow_udf(assign, "array<struct<cell: int, home: boolean>>")("v")
+        sizes = np.array([len(vector) for vector in packed.to_pylist()], np.int64)
+        places: list[list[dict]] = [[{"cell": int(size) * MAX_PIVOTS, "home": True}] for size in sizes]
+        for size in set(sizes.tolist()) & pivots.keys():
+            where = np.flatnonzero(sizes == size)
+            cosines = _matrix(packed.take(pa.array(where))) @ pivots[size].T
+            home = cosines.argmax(axis=1)
+            # How far the vector is from the plane half-way between two pivots.
+            beyond = (cosines.max(axis=1)[:, None] - cosines) / apart[size][home]
+            for at, row, own in zip(where, beyond, home):
+                cells = np.flatnonzero(row <= radius + _SLACK)
+                places[at] = [{"cell": size * MAX_PIVOTS + int(cell), "home": bool(cell == own)} for cell in cells]
+        return pa.array(places, pa.list_(pa.struct([("cell", pa.int64()), ("home", pa.bool_())])))
+
+    assigned = F.arrow_udf(assign, "array<struct<cell: bigint, home: boolean>>")("v")
     return vectors.withColumn("place", F.explode(assigned)).select("row", "label", "v", "place.*")
 
 
@@ -123,23 +134,21 @@ def with_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     (whether it is the vector's own id).
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``; only vectors
-    with equal labels are compared. Null labels and vectors that are null,
-    zero, of another length than most, or hold null or non-finite components
-    link with nothing. Repeated rows link with each other.
+    with equal labels and lengths are compared. Null labels and vectors that
+    are null, empty, zero or hold null or non-finite components link with
+    nothing. Repeated rows link with each other.
     """
     radius = math.sqrt(2 - 2 * cosine)
-    length = vectors.select(F.mode(F.size("embedding"))).first()[0] or 0
 
     def normalize(lists: pa.Array) -> pa.Array:
-        return pa.array([normalized(vector, length) for vector in lists.to_pylist()], pa.binary())
+        return pa.array([normalized(vector) for vector in lists.to_pylist()], pa.binary())
 
     packed = F.when(F.col("label").isNotNull(), F.arrow_udf(normalize, "binary")("embedding"))
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", "label", packed.alias("v")))
     usable = rows.filter("v is not null").select("row", "label", "v")
-    pivots = drawn_pivots(usable, radius)
-    if not len(pivots):
+    if usable.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = saved(cell_links(in_cells(usable, pivots, radius), cosine))
+    found = saved(cell_links(in_cells(usable, drawn_pivots(usable, radius), radius), cosine))
     counts = found.groupBy("row").agg(F.sum("n").alias("n_links"))
     groups = components(found.filter("near is not null").select(F.col("row").alias("a"), F.col("near").alias("b")))
     labelled = rows.select("row", "vec_id").join(counts, "row", "left").join(

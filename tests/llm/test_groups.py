@@ -88,6 +88,16 @@ def test_groups_of_vectors(spark, monkeypatch, cell, block):
     assert near_vectors.with_groups(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cell", [4_000, 3])
+def test_vectors_of_each_length_are_compared(spark, monkeypatch, cell):
+    monkeypatch.setattr(near_vectors, "CELL", cell)
+    vectors = [[]] * 9 + [[1.0, 0.0]] * 3 + [[0.0, 1.0]] * 2 + [[1.0, 0.0, 0.0]] * 2 + [[1.0]]
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.with_groups(table).collect()}
+    same = {i: [k for k, v in enumerate(vectors) if v == vectors[i]] if vectors[i] else [i] for i in range(len(vectors))}
+    assert found == {i: (len(ids) - 1, ids[0]) for i, ids in same.items()}
+
+
 def test_components_of_long_paths(spark):
     order = random.Random(1).sample(range(60), 60)
     edges = list(zip(range(100, 180), range(101, 181))) + list(zip(order, order[1:]))
