@@ -77,11 +77,12 @@ def select_collocations(
     return top_k(chosen, k, keys).select(*keys, "rank", "w1", "w2", "c", "npmi")
 
 
-def rank_all(
-    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
+def numbered(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Add a gap-free ``rank`` within each group, with no limit, without
-    gathering any group in one task.
+    """Add ``number``, each row's place from 0 within its group, and
+    ``group_size``, with no limit and without gathering any group in one task.
+    Keys must not be NULL.
 
     Rows are range-partitioned and sorted on ``(keys, order)`` (Spark samples
     the boundaries, so a large group is spread over many tasks) and
@@ -91,32 +92,43 @@ def rank_all(
     contiguous in each partition; so a row's position in its group's share
     of a partition is its id minus the smallest id of that share. The shares'
     sizes, one row per partition and group, give each share its offset, and
-    the rank is offset plus position. Everything runs in the JVM.
+    the number is offset plus position. Everything runs in the JVM.
     """
     from smichut.operators.sizing import saved_in_order, small_side
 
     keys = list(keys)
-    order = order or score_order()
     key_cols = [F.col(k) for k in keys]
     ordered = saved_in_order(
         df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
     )
     columns = list(ordered.columns)
-    numbered = ordered.withColumns(
+    with_ids = ordered.withColumns(
         {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
-    shares = numbered.groupBy("_part", *keys).agg(
+    shares = with_ids.groupBy("_part", *keys).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first")
     )
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = small_side(
         shares.select(
             "_part",
             *keys,
             "_first",
             F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+            F.sum("_size").over(group).alias("group_size"),
         )
     )
-    ranked = numbered.join(offsets, ["_part", *keys])
-    rank = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias("rank")
-    return ranked.select(*columns, rank)
+    number = F.col("_offset") + F.col("_id") - F.col("_first")
+    return with_ids.join(offsets, ["_part", *keys]).select(
+        *columns, number.alias("number"), "group_size"
+    )
+
+
+def rank_all(
+    df: DataFrame, keys: Sequence[str] = ("decade",), order: Sequence[Column] | None = None
+) -> DataFrame:
+    """Add a gap-free ``rank`` within each group, with no limit; see
+    :func:`numbered`."""
+    ranked = numbered(df, keys, order or score_order())
+    return ranked.select(*df.columns, (F.col("number") + 1).cast("int").alias("rank"))
