@@ -18,6 +18,12 @@ HEBREW_WORD = r"\A[\x{05D0}-\x{05EA}]{2,}\z"
 # and combining marks fail.
 LETTER_WORD = r"\A\p{L}{2,}\z"
 
+# The most frequent function words of English, French, Spanish and German.
+FUNCTION_WORDS = (
+    "the of and to in is that for it was de la que el en los se del las por "
+    "le et les des un du une pour der die und den von zu das sich mit auf"
+).split()
+
 ALPHABETS = {"hebrew": HEBREW_WORD, "letters": LETTER_WORD}
 
 
