@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from smichut.plans import hebrew, latin, pages, raw_lines, sweep, trends
+from smichut.plans import hebrew, latin, pages, partners, raw_lines, sweep, trends
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (trends.collocation_trajectories, trends.COLLOCATION_TRAJECTORIES_SQL),
     (trends.window_collocations, trends.WINDOW_COLLOCATIONS_SQL),
     (trends.stop_word_candidates, trends.STOP_WORD_CANDIDATES_SQL),
+    (partners.similar_words, partners.SIMILAR_WORDS_SQL),
+    (partners.changed_partners, partners.CHANGED_PARTNERS_SQL),
 ]
 
 
@@ -74,6 +76,8 @@ ODD_CASES = [c for c in CASES if c[0] in (
     pages.page_bigrams,
     pages.page_year_rejects,
     pages.page_collocations,
+    partners.similar_words,
+    partners.changed_partners,
 )]
 
 
