@@ -77,6 +77,53 @@ def select_collocations(
     return top_k(chosen, k, keys).select(*keys, "rank", "w1", "w2", "c", "npmi")
 
 
+def floor_sweep(
+    scores: DataFrame, min_npmi: float, rel_min_npmi: float, k: int, floors: int, period_col: str = "decade"
+) -> DataFrame:
+    """How the selection changes as ``min_count`` rises from 1 to ``floors``, a
+    row for each floor and period: ``min_count``, period, ``qualifying`` (before
+    the limit ``k``), ``selected``, ``entered`` and ``dropped`` (against the floor
+    below) and ``lowest_npmi``. ``scores`` must carry ``rel_npmi``.
+
+    Counts above the last floor are as good as it. A pair that is selected at some
+    floor is among the first ``k`` of those with its own count, so one ranking by
+    period and count leaves at most ``k * floors`` rows a period, and only those
+    are ranked for every floor. As the floor rises, a pair's rank only improves
+    until it drops out itself, so it is selected at consecutive floors.
+    """
+    # The first k of each count are ranked in one pass over all scores.
+    level = F.least(F.col("c"), F.lit(floors)).cast("bigint")
+    passing = scores.where(qualifies(min_npmi, rel_min_npmi)).withColumn("level", level)
+    at_floor = lambda df: df.withColumn("min_count", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("level"))))
+    first = top_k(passing.select(period_col, "level", "npmi", "w1", "w2"), k, (period_col, "level"))
+    chosen = top_k(at_floor(first.drop("rank")), k, (period_col, "min_count"))
+    spans = chosen.withColumns({
+        "lowest": F.min("min_count").over(Window.partitionBy(period_col, "w1", "w2")),
+        "highest": F.max("min_count").over(Window.partitionBy(period_col, "w1", "w2")),
+    })
+    selections = spans.groupBy(period_col, "min_count").agg(
+        F.count(F.lit(1)).alias("selected"),
+        F.count_if(F.col("min_count") == F.col("lowest")).alias("entered"),
+        F.count_if(F.col("min_count") == F.col("highest")).alias("last"),
+        F.min("npmi").alias("lowest_npmi"),
+    )
+    sizes = at_floor(passing.groupBy(period_col, "level").agg(F.count(F.lit(1)).alias("n")))
+    qualifying = sizes.groupBy(period_col, "min_count").agg(F.sum("n").alias("qualifying"))
+    every = scores.select(period_col).distinct().withColumn(
+        "min_count", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(floors).cast("bigint")))
+    )
+    rows = every.join(qualifying, [period_col, "min_count"], "left").join(selections, [period_col, "min_count"], "left")
+    none = F.lit(0).cast("bigint")
+    below = F.lag("last").over(Window.partitionBy(period_col).orderBy("min_count"))
+    return rows.select(
+        "min_count",
+        period_col,
+        *(F.coalesce(name, none).alias(name) for name in ("qualifying", "selected", "entered")),
+        F.coalesce(below, none).alias("dropped"),
+        "lowest_npmi",
+    )
+
+
 def numbered(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

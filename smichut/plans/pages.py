@@ -53,6 +53,16 @@ def page_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_collocations(pairs, 0.9, 0.0001, k=10, min_count=3)
 
 
+def page_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every selected page collocation in use: each occurrence with its book,
+    page and up to five tokens on either side."""
+    texts, volumes = _inputs(spark, data_dir)
+    found = pages.concordance(pages.page_bigrams(texts, volumes), page_collocations(spark, data_dir), texts)
+    return found.join(volumes.select("volume_id", "title"), "volume_id").select(
+        "page_id", "pos", "decade", "rank", "w1", "w2", "volume_id", "title", "page_no", "left_context", "right_context"
+    )
+
+
 def page_collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`page_collocations`, with every language its own corpus:
     counts, totals, sums and ranks per (lang, decade)."""
@@ -109,3 +119,13 @@ PAGE_COLLOCATIONS_BY_LANGUAGE_SQL = (
     + selection_sql(0.9, 0.0001, 10, 3, "lang, period")
     + ")"
 )
+
+PAGE_CONCORDANCE_SQL = (
+    "WITH chosen AS (" + PAGE_COLLOCATIONS_SQL + "),\n" + _PAGE_PAIRS.replace("\nWITH ", "", 1) + """
+SELECT page_id, pos, decade, rank, w1, w2, volume_id, title, page_no,
+       array_to_string(t[greatest(pos - 5, 1):pos - 1], ' ') AS left_context,
+       array_to_string(t[pos + 2:pos + 6], ' ') AS right_context
+FROM page_pairs JOIN chosen USING (w1, w2) JOIN dated USING (page_id) JOIN pages USING (page_id)
+JOIN volumes USING (volume_id)
+WHERE decade = page_pairs.year - page_pairs.year % 10"""
+)

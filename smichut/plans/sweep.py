@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from smichut.operators.cleaning import with_period
 from smichut.operators.scoring import with_relative_npmi
-from smichut.operators.selection import top_k
+from smichut.operators.selection import floor_sweep, top_k
 from smichut.operators.sizing import saved, small_side
-from smichut.plans.hebrew import hebrew_pairs
+from smichut.plans.hebrew import hebrew_pairs, hebrew_scores
 from smichut.plans.latin import latin_pairs
 from smichut.plans.job import score_table
-from smichut.plans.sql_text import LETTER_WORD_RE, HEBREW_WORD_RE, hebrew_lines_sql
+from smichut.plans.sql_text import (
+    HEBREW_WORD_RE,
+    LETTER_WORD_RE,
+    hebrew_clean_sql,
+    hebrew_lines_sql,
+    scores_sql,
+)
 from smichut.sources import corpus
 from smichut.sources.schemas import SCORE_SETTINGS
 
@@ -66,6 +72,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sweep(spark, data_dir, settings)
 
 
+def min_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each decade's Hebrew selection (npmi >= 0.8 or a share >= 0.5, ten per
+    decade) changes as the least pair count rises from 1 to 50."""
+    scores = saved(with_relative_npmi(hebrew_scores(spark, data_dir)))
+    return floor_sweep(scores, 0.8, 0.5, 10, 50)
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what each query above returns
 
@@ -113,3 +126,23 @@ chosen AS (
   WHERE c >= s.min_count AND (npmi >= s.min_npmi OR rel_npmi >= s.rel_min_npmi)
 )
 SELECT setting_id, period, rank, w1, w2, c, npmi FROM chosen WHERE rank <= top_k"""
+
+
+MIN_COUNT_SWEEP_SQL = "WITH" + hebrew_clean_sql(10) + scores_sql() + """,
+every AS (SELECT period, m FROM (SELECT DISTINCT period FROM scores), range(1, 51) r(m)),
+passing AS (
+  SELECT m, period, w1, w2, npmi, row_number() OVER (PARTITION BY m, period ORDER BY npmi DESC, w1, w2) AS rank
+  FROM shares JOIN every USING (period) WHERE c >= m AND (npmi >= 0.8 OR rel_npmi >= 0.5)
+),
+chosen AS (SELECT * FROM passing WHERE rank <= 10),
+changes AS (
+  SELECT coalesce(a.m, b.m + 1) AS m, coalesce(a.period, b.period) AS period,
+         count(*) FILTER (WHERE b.m IS NULL) AS entered, count(*) FILTER (WHERE a.m IS NULL) AS dropped
+  FROM chosen a FULL JOIN chosen b ON a.m = b.m + 1 AND a.period = b.period AND a.w1 = b.w1 AND a.w2 = b.w2
+  GROUP BY 1, 2
+)
+SELECT m AS min_count, period AS decade, count(p.rank) AS qualifying, count(p.rank) FILTER (WHERE p.rank <= 10) AS selected,
+       coalesce(any_value(entered), 0) AS entered, coalesce(any_value(dropped), 0) AS dropped,
+       min(npmi) FILTER (WHERE p.rank <= 10) AS lowest_npmi
+FROM every LEFT JOIN passing p USING (m, period) LEFT JOIN changes USING (m, period)
+GROUP BY m, period"""

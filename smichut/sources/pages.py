@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smichut.functions.words import tokens
+from smichut.operators.sizing import small_side
 from smichut.sources.text import adjacent_pairs
 
 
@@ -61,3 +63,39 @@ def page_bigrams(pages: DataFrame, volumes: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("occ"),
         "lang",
     )
+
+
+CONTEXT_TOKENS = 5
+
+
+def concordance(
+    bigrams: DataFrame, collocations: DataFrame, pages: DataFrame, context: int = CONTEXT_TOKENS
+) -> DataFrame:
+    """Each occurrence of the ``collocations`` (decade, rank, w1, w2) among the
+    ``bigrams`` of :func:`page_bigrams`, with up to ``context`` tokens before and
+    after it: page_id, pos, decade, rank, w1, w2, volume_id, page_no,
+    left_context, right_context.
+
+    Occurrences are found by joining the pairs with the few collocations. Only
+    pages that hold some are cut into tokens again, once each.
+    """
+    decade = F.col("year") - F.col("year") % 10
+    listed = small_side(collocations.select("decade", "rank", "w1", "w2"))
+    hits = bigrams.select("page_id", "pos", "w1", "w2", decade.alias("decade")).join(listed, ["decade", "w1", "w2"])
+    by_page = hits.groupBy("page_id").agg(F.collect_list(F.struct("pos", "decade", "rank", "w1", "w2")).alias("hits"))
+    found = pages.dropDuplicates(["page_id"]).join(by_page, "page_id").select(
+        "page_id", "volume_id", "page_no", "hits", tokens("text").alias("_t")
+    )
+    t = F.col("_t")
+
+    def in_context(hit):
+        before = F.least(hit["pos"] - 1, F.lit(context))
+        return F.struct(
+            *(hit[name].alias(name) for name in ("pos", "decade", "rank", "w1", "w2")),
+            F.array_join(F.slice(t, hit["pos"] - before, before), " ").alias("left_context"),
+            F.array_join(F.slice(t, hit["pos"] + 2, F.lit(context)), " ").alias("right_context"),
+        )
+
+    return found.select("page_id", "volume_id", "page_no", F.inline(F.transform("hits", in_context))).select(
+        "page_id", "pos", "decade", "rank", "w1", "w2", "volume_id", "page_no", "left_context", "right_context"
+    )

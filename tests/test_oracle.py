@@ -54,6 +54,8 @@ CASES = [
     (trends.collocation_trajectories, trends.COLLOCATION_TRAJECTORIES_SQL),
     (trends.window_collocations, trends.WINDOW_COLLOCATIONS_SQL),
     (trends.stop_word_candidates, trends.STOP_WORD_CANDIDATES_SQL),
+    (pages.page_concordance, pages.PAGE_CONCORDANCE_SQL),
+    (sweep.min_count_sweep, sweep.MIN_COUNT_SWEEP_SQL),
     (partners.similar_words, partners.SIMILAR_WORDS_SQL),
     (partners.changed_partners, partners.CHANGED_PARTNERS_SQL),
 ]
@@ -76,6 +78,8 @@ ODD_CASES = [c for c in CASES if c[0] in (
     pages.page_bigrams,
     pages.page_year_rejects,
     pages.page_collocations,
+    pages.page_concordance,
+    sweep.min_count_sweep,
     partners.similar_words,
     partners.changed_partners,
 )]
