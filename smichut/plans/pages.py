@@ -8,13 +8,21 @@ Each query function takes ``(spark, data_dir)``; ``data_dir`` holds the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smichut.functions.words import is_word, tokens
 from smichut.operators.cleaning import clean_pairs
-from smichut.plans.job import extract_collocations
+from smichut.operators.counting import contingency_from_pairs
+from smichut.operators.scoring import score_pairs, with_relative_npmi
+from smichut.operators.selection import qualifies
+from smichut.operators.sizing import saved
+from smichut.operators.spelling import spelling_variants
+from smichut.plans.job import extract_collocations, score_table
 from smichut.plans.sql_text import LETTER_WORD_RE, scores_sql, selection_sql
 from smichut.plans.workspace import run_dir
 from smichut.sources import corpus, pages, stages
 from smichut.sources.schemas import PAGE_TEXTS, STOP_WORDS, VOLUMES
+from smichut.sources.text import pairs_within
 
 LETTERS = "letters"
 
@@ -72,6 +80,53 @@ def page_collocations_by_language(spark: SparkSession, data_dir: str) -> DataFra
     return extract_collocations(pairs, 0.9, 0.0001, k=10, min_count=3, keys=("lang", "decade"))
 
 
+def language_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared loan phrases: pairs that qualify (c >= 3 and npmi >= 0.9 or a share
+    >= 0.0001) in two or more languages, a row for each of them."""
+    keys = ("lang", "decade")
+    pairs = clean_pairs(page_bigrams(spark, data_dir), LETTERS, _all_stop_words(spark, data_dir), keys=("lang",))
+    scores = with_relative_npmi(saved(score_table(pairs, keys)), keys)
+    by_language = scores.where(qualifies(0.9, 0.0001, 3)).groupBy("w1", "w2", "lang").agg(
+        F.count(F.lit(1)).alias("decades"), F.min("decade").alias("first_decade"), F.max("npmi").alias("max_npmi")
+    )
+    # A pair has one row for each of the few languages.
+    row = F.struct("lang", "decades", "first_decade", "max_npmi")
+    shared = by_language.groupBy("w1", "w2").agg(F.collect_list(row).alias("rows")).where(F.size("rows") > 1)
+    return shared.select("w1", "w2", F.size("rows").cast("bigint").alias("languages"), F.inline("rows")).select(
+        "w1", "w2", "lang", "languages", "decades", "first_decade", "max_npmi"
+    )
+
+
+def gapped_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collocations whose words stand up to five places apart on a page (c >= 3,
+    npmi >= 0.5), with the mean and spread of their distance."""
+    texts, volumes = _inputs(spark, data_dir)
+    dated = pages.dated_pages(texts, volumes).where(F.col("reason").isNull())
+    near = pairs_within(dated, 5, keep=("year",)).withColumn("occ", F.lit(1).cast("bigint"))
+    cleaned = clean_pairs(near, LETTERS, _all_stop_words(spark, data_dir), keys=("distance",))
+    d = F.col("distance").cast("bigint")
+    pairs = saved(
+        cleaned.groupBy("decade", "w1", "w2").agg(F.sum("occ").alias("c"), F.sum(d).alias("sum"), F.sum(d * d).alias("squares"))
+    )
+    scores = score_pairs(contingency_from_pairs(pairs.drop("sum", "squares")))
+    chosen = scores.where((F.col("c") >= 3) & (F.col("npmi") >= 0.5)).select("decade", "w1", "w2", "npmi")
+    c, total = F.col("c"), F.col("sum")
+    return pairs.join(chosen, ["decade", "w1", "w2"]).select(
+        "decade", "w1", "w2", "c", "npmi",
+        F.round(total / c, 6).alias("mean_distance"),
+        F.round(F.sqrt(c * F.col("squares") - total * total) / c, 6).alias("distance_sd"),
+    )
+
+
+def page_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misread words of the pages: words of four or more letters that are one
+    letter away from a word of their language ten times as frequent."""
+    texts, volumes = _inputs(spark, data_dir)
+    placed = pages.dated_pages(texts, volumes).where("reason is null or reason <> 'no_volume'")
+    words = placed.select("lang", F.explode(tokens("text")).alias("word")).where(is_word("word", r"\A\p{L}{4,}\z"))
+    return spelling_variants(saved(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))))
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what each query above returns
 
@@ -129,3 +184,50 @@ FROM page_pairs JOIN chosen USING (w1, w2) JOIN dated USING (page_id) JOIN pages
 JOIN volumes USING (volume_id)
 WHERE decade = page_pairs.year - page_pairs.year % 10"""
 )
+
+LANGUAGE_PAIR_OVERLAP_SQL = _PAGE_CLEAN + scores_sql("lang, period") + """,
+rows AS (
+  SELECT w1, w2, lang, count(*) AS decades, min(period) AS first_decade, max(npmi) AS max_npmi
+  FROM shares WHERE c >= 3 AND (npmi >= 0.9 OR rel_npmi >= 0.0001) GROUP BY w1, w2, lang
+)
+SELECT w1, w2, lang, count(*) OVER (PARTITION BY w1, w2) AS languages, decades, first_decade, max_npmi
+FROM rows QUALIFY languages >= 2"""
+
+GAPPED_COLLOCATIONS_SQL = _PAGE_CLEAN.replace(
+    "page_pairs AS (",
+    """gapped AS (
+  SELECT year, lang, t[i] AS w1, t[i + d] AS w2, d AS occ
+  FROM dated, range(1, len(t)) r(i), range(1, 6) s(d) WHERE i + d <= len(t)
+),
+page_pairs AS (""",
+).replace("w1, w2, occ FROM page_pairs", "w1, w2, occ FROM gapped") + """,
+pairs AS (
+  SELECT period, w1, w2, count(*) AS c, avg(occ) AS mean, stddev_pop(occ) AS sd FROM clean GROUP BY period, w1, w2
+),
+scores AS (
+  SELECT *, sum(c) OVER (PARTITION BY period, w1) AS c1, sum(c) OVER (PARTITION BY period, w2) AS c2,
+         sum(c) OVER (PARTITION BY period) AS n
+  FROM pairs
+)
+SELECT period AS decade, w1, w2, c, round((ln(c) + ln(n) - ln(c1) - ln(c2)) / -ln(c / n), 9) + 0.0 AS npmi,
+       round(mean, 6) AS mean_distance, round(sd, 6) AS distance_sd
+FROM scores WHERE c >= 3 AND c < n AND npmi >= 0.5"""
+
+PAGE_SPELLING_VARIANTS_SQL = r"""
+WITH pages AS (SELECT DISTINCT ON (page_id) * FROM page_texts),
+tokens AS (
+  SELECT lang, unnest(regexp_extract_all(lower(text), '\S+')) AS word FROM pages JOIN volumes USING (volume_id)
+),
+words AS (SELECT lang, word, count(*) AS n FROM tokens WHERE regexp_full_match(word, '\p{L}{4,}') GROUP BY lang, word),
+pairs AS (
+  SELECT a.lang, a.word, a.n, b.word AS other, b.n AS other_n
+  FROM words a JOIN words b ON a.lang = b.lang AND b.n >= 10 * a.n AND abs(length(a.word) - length(b.word)) <= 1
+  WHERE CASE WHEN length(a.word) = length(b.word)
+             THEN len(list_filter(range(1, length(a.word) + 1), lambda i: a.word[i] <> b.word[i])) = 1
+             WHEN length(a.word) < length(b.word)
+             THEN len(list_filter(range(1, length(b.word) + 1), lambda i: b.word[:i - 1] || b.word[i + 1:] = a.word)) > 0
+             ELSE len(list_filter(range(1, length(a.word) + 1), lambda i: a.word[:i - 1] || a.word[i + 1:] = b.word)) > 0 END
+)
+SELECT lang, word, n AS occurrences, first(other ORDER BY other_n DESC, other) AS correction,
+       max(other_n) AS correction_occurrences, count(*) AS candidates
+FROM pairs GROUP BY lang, word, n"""

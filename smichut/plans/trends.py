@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smichut.operators.bursts import pair_bursts as bursts_of
+from smichut.operators.counting import contingency, pair_counts
+from smichut.operators.significance import significant_pairs
 from smichut.operators.sizing import saved, small_side
 from smichut.plans.hebrew import (
     clean_hebrew,
@@ -93,6 +96,18 @@ def stop_word_candidates(
     )
 
 
+def significant_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Hebrew pair that occurs together more often than chance explains, per
+    decade, with at most one false find in a hundred expected."""
+    return significant_pairs(saved(contingency(hebrew_pairs(spark, data_dir))))
+
+
+def pair_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When Hebrew pairs were in vogue: the runs of decades in which a pair is
+    unusually frequent against its whole history."""
+    return bursts_of(pair_counts(hebrew_pairs(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what each query above returns
 

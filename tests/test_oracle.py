@@ -55,6 +55,9 @@ CASES = [
     (trends.window_collocations, trends.WINDOW_COLLOCATIONS_SQL),
     (trends.stop_word_candidates, trends.STOP_WORD_CANDIDATES_SQL),
     (pages.page_concordance, pages.PAGE_CONCORDANCE_SQL),
+    (pages.language_pair_overlap, pages.LANGUAGE_PAIR_OVERLAP_SQL),
+    (pages.gapped_collocations, pages.GAPPED_COLLOCATIONS_SQL),
+    (pages.page_spelling_variants, pages.PAGE_SPELLING_VARIANTS_SQL),
     (sweep.min_count_sweep, sweep.MIN_COUNT_SWEEP_SQL),
     (partners.similar_words, partners.SIMILAR_WORDS_SQL),
     (partners.changed_partners, partners.CHANGED_PARTNERS_SQL),
@@ -79,6 +82,9 @@ ODD_CASES = [c for c in CASES if c[0] in (
     pages.page_year_rejects,
     pages.page_collocations,
     pages.page_concordance,
+    pages.language_pair_overlap,
+    pages.gapped_collocations,
+    pages.page_spelling_variants,
     sweep.min_count_sweep,
     partners.similar_words,
     partners.changed_partners,
