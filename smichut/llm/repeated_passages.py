@@ -1,8 +1,8 @@
 """Long passages that occur more than once in a corpus, found by prefix-free
 parsing and removed.
 
-A rolling hash of 16 bytes triggers the start of a new phrase wherever it hits a
-fixed residue, so equal passages are cut into equal phrases wherever they stand.
+A rolling hash of 16 bytes triggers the start of a new phrase wherever it is low
+enough, so equal passages are cut into equal phrases wherever they stand.
 A passage is a string of ``length`` bytes; all passages that start in one phrase
 contain the next trigger, and mostly the seed behind it, a string of 128 bytes.
 That settles nearly all passages with one row for each phrase:
@@ -22,9 +22,11 @@ are counted before they are joined back, and rows are never gathered by key.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,34 +41,66 @@ TRIGGER = 16
 # Mean bytes between triggers.
 PHRASE = 48
 
-_BLOCK = 1 << 20
+# Bytes hashed at a time, and the codes and factor of the rolling hash.
+_BLOCK = 1 << 16
+_CODES = words.mixed(np.arange(1, 257, dtype=np.uint64))
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def triggers(data: bytes) -> np.ndarray:
-    """Positions after the first where a phrase starts and a seed fits."""
-    found = []
-    for start in range(1, len(data) - SEED + 1, _BLOCK):
-        at = np.arange(start, min(start + _BLOCK, len(data) - SEED + 1))
-        found.append(at[words.hashes(data, at, at + TRIGGER) % np.uint64(PHRASE) == 0])
-    return np.concatenate(found) if found else np.empty(0, np.int64)
+    """Positions whose next 16 bytes have a low hash."""
+    found = [np.empty(0, np.int64)]
+    for start in range(0, len(data) - TRIGGER + 1, _BLOCK):
+        rolled = _CODES[np.frombuffer(data, np.uint8)[start : start + _BLOCK + TRIGGER - 1]]
+        # Hashes of 2, 4, 8 and 16 bytes, each from two of half the size.
+        size, factor = 1, _FACTOR
+        while size < TRIGGER:
+            rolled = rolled[:-size] * np.uint64(factor) + rolled[size:]
+            size, factor = 2 * size, factor * factor % 2**64
+        found.append(start + np.flatnonzero(rolled * np.uint64(_FACTOR) < 2**64 // PHRASE))
+    return np.concatenate(found)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All integers in the ranges from ``starts`` to ``ends``, exclusive."""
+    sizes = np.maximum(ends - starts, 0)
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Parse:
-    """The phrases of a text that has at least one passage. Those passages of
-    phrase ``i`` that hold the whole seed at its end ``ends[i]`` start in
-    ``[firsts[i], lasts[i])``; ``far`` holds the starts of all passages without
-    such a seed."""
-
-    def __init__(self, data: bytes, length: int):
-        self.data, self.length = data, length
-        self.starts = len(data) - length + 1
-        self.ends = triggers(data)
-        begins = np.concatenate([[0], self.ends])
-        self.firsts = np.maximum(begins[:-1], self.ends - (length - SEED))
-        self.lasts = np.maximum(self.firsts, np.minimum(self.ends, self.starts))
-        gaps = zip(begins, np.minimum(np.concatenate([self.ends - (length - SEED), [self.starts]]), self.starts))
-        far = [np.arange(a, b) for a, b in gaps if a < b]
-        self.far = np.concatenate(far) if far else np.empty(0, np.int64)
+    """The phrases of some texts. Positions count from the start of the first
+    text, and text ``t`` starts at ``begin[t]``.
+
+    Phrase ``i`` lies in text ``text[i]``. Those of its passages that hold the
+    whole seed at its end ``ends[i]`` start in ``[firsts[i], lasts[i])``; ``far``
+    has the starts of all passages without such a seed.
+    """
+
+    def __init__(self, texts: list[bytes], length: int):
+        self.data, self.length = b"".join(texts), length
+        sizes = np.array([len(text) for text in texts], np.int64)
+        close = np.cumsum(sizes)
+        self.begin = close - sizes
+        limits = np.maximum(close - length + 1, self.begin)
+        at = triggers(self.data)
+        text = np.searchsorted(close, at, side="right")
+        inside = (at > self.begin[text]) & (at + SEED <= close[text])
+        self.ends, self.text = at[inside], text[inside]
+        begins = np.maximum(np.append(-1, self.ends)[:-1], self.begin[self.text])
+        seeded = self.ends - (length - SEED)
+        self.firsts = np.maximum(begins, seeded)
+        self.lasts = np.maximum(self.firsts, np.minimum(self.ends, limits[self.text]))
+        last = np.append(-1, self.ends)[np.searchsorted(self.text, np.arange(len(texts)), side="right")]
+        self.far = np.sort(
+            np.concatenate([
+                _ranges(begins, np.minimum(seeded, limits[self.text])),
+                _ranges(np.maximum(last, self.begin), limits),
+            ])
+        )
+
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """The texts that passages at ``positions`` lie in."""
+        return np.searchsorted(self.begin, positions, side="right") - 1
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of each phrase's seed, and of the string of its passages (of
@@ -77,34 +111,56 @@ class Parse:
         whole[some] = words.hashes(self.data, self.firsts[some], self.lasts[some] - 1 + self.length)
         return seeds, whole
 
+    def ending_at(self, lists: pa.Array) -> np.ndarray:
+        """Which phrases end at the positions listed for each text, counted from
+        the text's own start."""
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        places = lists.flatten().to_numpy(zero_copy_only=False) + np.repeat(self.begin, sizes)
+        return np.isin(self.ends, places)
+
     def open_starts(self, repeated: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """Starts of passages to compare one by one: those without a seed, and
-        those of the phrases that end at ``asked``, unless they hold a seed that
-        is not ``repeated``."""
-        chosen = np.flatnonzero(np.isin(self.ends, asked))
-        near = [np.arange(self.firsts[i], self.lasts[i]) for i in chosen]
-        starts = np.concatenate([self.far, *near])
-        single = np.append(self.ends[~np.isin(self.ends, repeated)], len(self.data) + self.length)
+        those of the phrases in ``asked``, unless they hold a seed that is not
+        ``repeated``."""
+        starts = np.sort(np.concatenate([self.far, _ranges(self.firsts[asked], self.lasts[asked])]))
+        single = np.append(self.ends[~repeated], len(self.data) + self.length)
         following = single[np.searchsorted(single, starts, side="right")]
-        return np.sort(starts[following > starts + self.length - SEED])
+        return starts[following > starts + self.length - SEED]
 
     def passages(self, starts: np.ndarray) -> np.ndarray:
-        """Hashes of the passages at ``starts``."""
-        return words.hashes(self.data, starts, starts + self.length)
+        """Hashes of the passages at ``starts``, as signed integers."""
+        return words.hashes(self.data, starts, starts + self.length).view(np.int64)
+
+    def covered(self, starts: np.ndarray) -> list[list[tuple[int, int]]]:
+        """For each text, the maximal runs of bytes in passages at the sorted
+        ``starts``."""
+        spans: list[list[tuple[int, int]]] = [[] for _ in self.begin]
+        if len(starts):
+            text = self.text_of(starts)
+            breaks = np.flatnonzero((np.diff(starts) > self.length) | (np.diff(text) > 0)) + 1
+            firsts, lasts = np.append(0, breaks), np.append(breaks, len(starts)) - 1
+            own = text[firsts]
+            ends = starts[lasts] + self.length - self.begin[own]
+            for t, a, b in zip(own, (starts[firsts] - self.begin[own]).tolist(), ends.tolist()):
+                spans[t].append((a, b))
+        return spans
+
 
+def _sliced(*columns: pa.Array) -> Iterator[tuple[list[bytes], ...]]:
+    """Slices of a batch: the texts of the first column, and the others."""
+    for start in range(0, len(columns[0]), SLICE):
+        texts, *others = (column.slice(start, SLICE) for column in columns)
+        yield texts.to_pylist(), *others
 
-def covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes in passages at the sorted ``starts``."""
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > length) + 1
-    firsts = starts[np.concatenate([[0], breaks])]
-    lasts = starts[np.concatenate([breaks - 1, [len(starts) - 1]])]
-    return list(zip(firsts.tolist(), (lasts + length).tolist()))
 
+def _in_lists(text: np.ndarray, n: int, names: list[str], *values: np.ndarray) -> pa.Array:
+    """Structs of ``values`` in ``n`` lists, by the sorted list numbers ``text``."""
+    offsets = np.append(0, np.cumsum(np.bincount(text, minlength=n)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(v) for v in values], names))
 
-def _lists(column: pa.Array) -> list[np.ndarray]:
-    return [np.array(values or [], np.int64) for values in column.to_pylist()]
+
+def _own_key(text: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
 def _parsed(texts: DataFrame, length: int) -> DataFrame:
@@ -112,24 +168,21 @@ def _parsed(texts: DataFrame, length: int) -> DataFrame:
     (its end), ``seed`` and ``whole``. Texts with passages without a seed have
     one more row, with ``at`` -1."""
 
+    names = ["at", "seed", "whole"]
+
     def parse(batch: pa.Array) -> pa.Array:
-        found, sizes = [], []
-        for start in range(0, len(batch), SLICE):
-            for data in batch.slice(start, SLICE).to_pylist():
-                if data is None or len(data) < length:
-                    sizes.append(0)
-                    continue
-                parsed = Parse(data, length)
-                rows = np.stack([parsed.ends, *(k.view(np.int64) for k in parsed.keys())])
-                if len(parsed.far):
-                    own = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
-                    rows = np.concatenate([rows, [[-1], [own], [own]]], axis=1)
-                found.append(rows)
-                sizes.append(rows.shape[1])
-        at, seed, whole = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.int64)
-        offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
-        fields = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(seed), pa.array(whole)], ["at", "seed", "whole"])
-        return pa.ListArray.from_arrays(offsets, fields)
+        out = [_in_lists(np.empty(0, np.int64), 0, names, np.empty(0, np.int32), *[np.empty(0, np.int64)] * 2)]
+        for (texts,) in _sliced(batch):
+            parsed = Parse(texts, length)
+            seeds, wholes = (keys.view(np.int64) for keys in parsed.keys())
+            far = np.unique(parsed.text_of(parsed.far))
+            own = np.array([_own_key(texts[t]) for t in far], np.int64)
+            text = np.concatenate([parsed.text, far])
+            order = np.argsort(text, kind="stable")
+            at = np.concatenate([parsed.ends - parsed.begin[parsed.text], np.full(len(far), -1)])
+            columns = (at.astype(np.int32), np.concatenate([seeds, own]), np.concatenate([wholes, own]))
+            out.append(_in_lists(text[order], len(texts), names, *(c[order] for c in columns)))
+        return pa.concat_arrays(out)
 
     phrases = F.arrow_udf(parse, "array<struct<at: int, seed: bigint, whole: bigint>>")
     return texts.select("text_key", "n_bytes", F.inline(phrases("data")))
@@ -181,33 +234,39 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     distinct = texts.groupBy("text_key", "n_bytes").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
     work = saved(distinct.join(_marked(texts, length), ["text_key", "n_bytes"]))
 
-    def compared(data: pa.Array, repeated: pa.Array, asked: pa.Array, copies: pa.Array) -> pa.Array:
+    def compared(*batch: pa.Array) -> pa.Array:
         out = []
-        for text, seeds, ends, n in zip(data, _lists(repeated), _lists(asked), copies.to_pylist()):
-            parsed = Parse(text.as_py(), length)
-            found, times = np.unique(parsed.passages(parsed.open_starts(seeds, ends)), return_counts=True)
-            times = np.minimum(times * n, 2)
-            out.append([{"passage": p, "times": t} for p, t in zip(found.view(np.int64).tolist(), times.tolist())])
-        return pa.array(out, pa.list_(pa.struct([("passage", pa.int64()), ("times", pa.int32())])))
+        for texts, repeated, asked, copies in _sliced(*batch):
+            parsed = Parse(texts, length)
+            starts = parsed.open_starts(parsed.ending_at(repeated), parsed.ending_at(asked))
+            passages, text = parsed.passages(starts), parsed.text_of(starts)
+            order = np.lexsort((passages, text))
+            passages, text = passages[order], text[order]
+            new = np.flatnonzero(np.append(True, (np.diff(passages) != 0) | (np.diff(text) != 0))[: len(text)])
+            times = np.diff(np.append(new, len(text))) * copies.to_numpy()[text[new]]
+            times = np.minimum(times, 2).astype(np.int32)
+            out.append(_in_lists(text[new], len(texts), ["passage", "times"], passages[new], times))
+        return pa.concat_arrays(out)
 
     passages = F.arrow_udf(compared, "array<struct<passage: bigint, times: int>>")
     single = work.select("text_key", "n_bytes", F.inline(passages("data", "repeated", "asked", "copies")))
     again = saved(single.groupBy("passage").agg(F.sum("times").alias("n")).filter("n > 1").select("passage"))
     hits = single.join(again, "passage", "left_semi").groupBy("text_key", "n_bytes").agg(F.collect_list("passage").alias("hits"))
 
-    def cut(data: pa.Array, repeated: pa.Array, whole: pa.Array, asked: pa.Array, hits: pa.Array) -> pa.Array:
+    def cut(*batch: pa.Array) -> pa.Array:
         out = []
-        for text, seeds, settled, ends, found in zip(data, *map(_lists, (repeated, whole, asked, hits))):
-            parsed = Parse(text.as_py(), length)
-            starts = parsed.open_starts(seeds, ends)
-            starts = starts[np.isin(parsed.passages(starts).view(np.int64), found)]
-            near = [np.arange(parsed.firsts[i], parsed.lasts[i]) for i in np.flatnonzero(np.isin(parsed.ends, settled))]
-            spans = covered(np.unique(np.concatenate([starts, *near])), length)
-            kept, end = hashlib.sha256(), 0
-            for a, b in [*spans, (len(parsed.data), 0)]:
-                kept.update(parsed.data[end:a])
-                end = b
-            out.append({"spans": [{"start": a, "end": b} for a, b in spans], "kept_sha256": kept.hexdigest()})
+        for texts, repeated, whole, asked, hits in _sliced(*batch):
+            parsed = Parse(texts, length)
+            starts = parsed.open_starts(parsed.ending_at(repeated), parsed.ending_at(asked))
+            starts = starts[np.isin(parsed.passages(starts), hits.flatten())]
+            settled = parsed.ending_at(whole)
+            near = _ranges(parsed.firsts[settled], parsed.lasts[settled])
+            for text, spans in zip(texts, parsed.covered(np.unique(np.concatenate([starts, near])))):
+                kept, end = hashlib.sha256(), 0
+                for a, b in [*spans, (len(text), 0)]:
+                    kept.update(text[end:a])
+                    end = b
+                out.append({"spans": [{"start": a, "end": b} for a, b in spans], "kept_sha256": kept.hexdigest()})
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return pa.array(out, pa.struct([("spans", pa.list_(span)), ("kept_sha256", pa.string())]))
 
