@@ -154,7 +154,7 @@ def pairs_and_rejects(
     ).agg(F.sum("occ").alias("c"))
     spark = lines.sparkSession
     path = run_dir(spark, "pairs-and-rejects")
-    stages.write_stage(grouped, path, "parquet", ("kind",))
+    stages.write_stage(grouped, path, "parquet", ("kind",), regroup=False)
     table = spark.read.parquet(path)
     pairs = table.where(F.col("kind") == "pair").select("decade", "w1", "w2", "c")
     rejects = table.where(F.col("kind") == "reject").select("shard", "rec_key", "line", "reason")

@@ -46,7 +46,7 @@ def ingest_to(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     )
     path = f"{out_dir.rstrip('/')}/ingested"
     if not stages.stage_is_complete(spark, path):
-        stages.write_stage(both, path, "parquet", ("status",))
+        stages.write_stage(both, path, "parquet", ("status",), regroup=False)
     saved = spark.read.parquet(path)
     typed = saved.where(F.col("status") == TYPED).select(
         "shard", "rec_key", "w1", "w2", "year", "occ"

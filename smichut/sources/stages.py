@@ -54,16 +54,18 @@ def write_stage(
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = ("decade",),
     origin: str | None = None,
+    regroup: bool = True,
 ) -> str:
     """Write a stage atomically and return its path. ``origin`` stands for what
     made the stage (see :func:`origin_of`) and is kept with it.
 
     Rows are brought together by period before the write, so the number of
     files does not grow with tasks times periods. Adaptive execution puts small
-    periods in one task and splits large ones over several.
+    periods in one task and splits large ones over several. Where the columns of
+    ``partition_by`` have a few values only, ``regroup=False`` saves the shuffle.
     """
     spark = df.sparkSession
-    if partition_by:
+    if partition_by and regroup:
         df = df.hint("rebalance", *partition_by)
     attempt = storage.attempt_path(path)
     _writer(df, fmt, partition_by).save(attempt)
