@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smichut.llm import words
+from smichut.llm.tokens import sliced
 from smichut.operators.sizing import saved, small_side
 
 MIN_WORDS = 50
@@ -82,7 +83,7 @@ def text_statistics(data: bytes) -> tuple[int, int, int, int, int, int]:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    rows = [text_statistics(data or b"") for data in texts.to_pylist()]
+    rows = [text_statistics(data) for part in sliced(texts, b"") for data in part]
     names = [part.split()[0] for part in _STATISTICS.split(", ")]
     columns = zip(*rows) if rows else [[] for _ in names]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
@@ -177,6 +178,30 @@ def group_estimates(vectors: DataFrame) -> DataFrame:
     return judges.join(small_side(estimates), "grp").select("own", "centre", "precision")
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as the struct ``row``, with their ``statistics`` and
+    their ``groups``. Columns of any name fit into the struct."""
+    statistics = F.arrow_udf(_statistics, _STATISTICS)(F.col("text").cast("binary"))
+    return docs.select(F.struct("*").alias("row"), statistics.alias("statistics"), _groups().alias("groups"))
+
+
+def judged(rows: DataFrame, out: str = "quality") -> DataFrame:
+    """The documents of a saved table of :func:`measured` rows, with ``out`` as
+    :func:`with_quality` adds it."""
+    n, repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
+    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+    vector = F.array(*_vector("statistics"))
+    vectors = saved(rows.filter(~failed).select("groups", vector.alias("v")).distinct())
+    side = small_side(group_estimates(vectors).select(F.struct("own", "centre", "precision").alias("estimate")))
+    found = rows.join(side, F.col("groups")[0] == F.col("estimate.own"), "left")
+    distance = F.when(~failed, _distance(vector, F.col("estimate.centre"), F.col("estimate.precision")))
+    verdict = ~failed & ~F.coalesce(distance > MAX_DISTANCE, F.lit(False))
+    result = F.struct(
+        F.col("statistics.*"), failed.alias("base_failed"), distance.alias("distance"), verdict.alias("kept")
+    )
+    return found.select("row.*", result.alias(out))
+
+
 def with_quality(docs: DataFrame, out: str = "quality") -> DataFrame:
     """Add the struct ``out``: the text statistics, ``base_failed`` (a fixed
     rule rejects the document), ``distance`` (null where none was measured) and
@@ -185,29 +210,17 @@ def with_quality(docs: DataFrame, out: str = "quality") -> DataFrame:
     ``docs`` needs ``text``, ``lang`` and ``source``; null languages and
     sources count as values of their own. Copies of a text weigh once in the
     estimates and get the same verdict. Null and empty texts have no words and
-    fail the fixed rules. Texts are read twice, once for the estimates and once
-    for the verdicts, instead of being saved in between.
+    fail the fixed rules. A mean word length above 1,000 characters counts as
+    1,000. Each text is measured once and saved with its statistics.
     """
-    statistics = F.arrow_udf(_statistics, _STATISTICS)
-    measured = docs.withColumn(out, statistics(F.col("text").cast("binary")))
-    n, repeated = F.col(f"{out}.n_words"), F.col(f"{out}.n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    groups, vector = _groups(), F.array(*_vector(out))
-    vectors = saved(measured.filter(~failed).select(groups.alias("groups"), vector.alias("v")).distinct())
-    side = small_side(group_estimates(vectors).select(F.struct("own", "centre", "precision").alias("_estimate")))
-    judged = measured.join(side, groups[0] == F.col("_estimate.own"), "left")
-    distance = F.when(~failed, _distance(vector, F.col("_estimate.centre"), F.col("_estimate.precision")))
-    verdict = ~failed & ~F.coalesce(distance > MAX_DISTANCE, F.lit(False))
-    result = F.struct(
-        F.col(f"{out}.*"), failed.alias("base_failed"), distance.alias("distance"), verdict.alias("kept")
-    )
-    return judged.withColumn(out, result).drop("_estimate")
+    return judged(saved(measured(docs)), out)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality statistics and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
-    return with_quality(docs).select(
+    rows = measured(docs).withColumn("row", F.col("row").dropFields("text"))
+    return judged(saved(rows)).select(
         "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
         "quality.n_repeat_words", "quality.base_failed", "quality.kept", "quality.distance",
     )
