@@ -51,6 +51,7 @@ class BoundaryEncoder:
         self.text = np.array([self.tokenizer.id_to_token(i) for i in range(size)], dtype=object)
         self.kept: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
         # The smallest integers that hold every id.
         self.kind = "H" if size <= 1 << 16 else "I"
         # Neighbours inside tokens; those that end a word are told apart.
@@ -71,22 +72,34 @@ class BoundaryEncoder:
             cuts.append(len(word) - 1)
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
+    def fragment_ids(self, word: str) -> bytes:
+        """Token ids of a byte-level word, each fragment encoded by itself."""
+        *inner, last = self.fragments(word)
+        ids = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
+        ids += [token.id for token in self.last.tokenize(last)]
+        return array(self.kind, ids).tobytes()
+
     def word_ids(self, word: str) -> bytes:
-        """Token ids of a word, each fragment encoded by itself."""
+        """Token ids of a byte-level word, kept for the next time."""
         found = self.words.get(word)
         if found is None:
-            *inner, last = self.fragments(word)
-            ids = [token.id for fragment in inner for token in self.inner.tokenize(fragment)]
-            ids += [token.id for token in self.last.tokenize(last)]
-            found = array(self.kind, ids).tobytes()
+            found = self.fragment_ids(word)
             if len(self.words) < KEPT_PIECES:
                 self.words[word] = found
         return found
 
+    def plain_ids(self, word: str) -> bytes:
+        """Token ids of a word of plain text that was not kept."""
+        found = self.fragment_ids(byte_level(word))
+        if len(self.plain) < KEPT_PIECES:
+            self.plain[word] = found
+        return found
+
     def piece_ids(self, piece: str) -> bytes:
         """Token ids of a piece of text without white space around it."""
         if PLAIN.fullmatch(piece):
-            return b"".join([self.word_ids(byte_level(word)) for word in PLAIN_WORDS.findall(piece.lower())])
+            kept = self.plain
+            return b"".join([kept.get(word) or self.plain_ids(word) for word in PLAIN_WORDS.findall(piece.lower())])
         ids: list[bytes] = []
         for part in self.special_text.split(piece):
             if part in self.special:
@@ -139,13 +152,30 @@ def with_decoded(tokens: DataFrame, path: str | None = None, ids: str = "ids", o
     return tokens.withColumn(out, F.arrow_udf(decode, "string")(ids))
 
 
+def with_round_trip(docs: DataFrame, path: str | None = None, out: str = "tokens") -> DataFrame:
+    """Add the struct ``out`` with the token ids of ``text`` and the text that
+    they decode to, from one pass over the texts."""
+    definition = tokenizer_file(path, "word_bpe_49k.json")
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        own = encoder(definition)
+        ids, decoded = [id_lists([], own.kind)], [pa.array([], pa.string())]
+        for part in sliced(texts, b""):
+            rows = list(own.encode(part))
+            ids.append(id_lists(rows, own.kind))
+            decoded.append(pa.array([own.decode(np.frombuffer(row, own.kind)) for row in rows], pa.string()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    both = F.arrow_udf(encode_and_decode, "ids array<int>, decoded string")
+    return docs.withColumn(out, both(F.col("text").cast("binary")))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its tokens, and digest both."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    tokens = with_token_ids(docs).select("doc_id", "ids")
-    return with_decoded(tokens).select(
+    return with_round_trip(docs).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )

@@ -64,14 +64,13 @@ def encoded(
         pieces = [split(text) for text in texts[start:end]]
         missing = list(set().union(*pieces).difference(kept))
         fresh = dict(zip(missing, encode(missing)))
-        if len(kept) + len(fresh) <= KEPT_PIECES:
-            kept.update(fresh)
-            fresh = {}
+        full = len(kept) + len(fresh) > KEPT_PIECES
+        kept.update(fresh)
         for parts in pieces:
-            if fresh:
-                yield b"".join([kept[p] if p in kept else fresh[p] for p in parts])
-            else:
-                yield b"".join(map(kept.__getitem__, parts))
+            yield b"".join(map(kept.__getitem__, parts))
+        if full:
+            for piece in fresh:
+                del kept[piece]
         start = end
 
 
