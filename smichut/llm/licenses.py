@@ -9,6 +9,10 @@ only their surroundings are compared with bounded-error matching.
 
 from __future__ import annotations
 
+from bisect import bisect
+from functools import lru_cache
+
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -46,30 +50,45 @@ class Notice:
         raw, cuts = text.encode(), self.edits + 1
         at = [len(raw) * k // cuts for k in range(cuts + 1)]
         self.seeds = [(a, raw[a:b]) for a, b in zip(at, at[1:])]
-        self.pattern = regex.compile(
+        pattern = regex.compile(
             rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (regex.escape(raw, special_only=True), self.edits)
         )
 
+        @lru_cache(maxsize=1 << 14)
+        def best(window: bytes) -> tuple[int, int, int] | None:
+            found = pattern.search(window)
+            return found and (found.start(), found.end(), sum(found.fuzzy_counts))
+
+        self.best = best
+
     def matches(self, text: bytes) -> list[tuple[int, int, int]]:
-        """Start, end and number of edits of each match in ``text``."""
-        near = []
+        """Start, end and number of edits of each match in ``text``. Of matches
+        that overlap, the one with the fewest edits stays, the first of equals.
+
+        Each place that a seed points to is searched by itself. What surrounds
+        it is too short for two notices, so none hides another."""
+        places = set()
         for offset, seed in self.seeds:
             at = text.find(seed)
             while at >= 0:
-                near.append(at - offset)
+                places.add(at - offset)
                 at = text.find(seed, at + 1)
-        found: list[tuple[int, int, int]] = []
-        spans: list[list[int]] = []
-        for start in sorted(near):
-            low, high = max(0, start - self.edits - 1), start + self.size + self.edits + 1
-            if spans and low <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], high)
-            else:
-                spans.append([low, high])
-        for low, high in spans:
-            for m in self.pattern.finditer(text, low, min(high, len(text))):
-                found.append((m.start(), m.end(), sum(m.fuzzy_counts)))
-        return found
+        found = set()
+        for place in places:
+            low, high = max(0, place - self.edits), place + self.size + self.edits
+            # Only whole words are compared.
+            if low and text[low - 1] != 32:
+                low = text.find(b" ", low, high) + 1 or high
+            if high < len(text) and text[high] != 32:
+                high = text.rfind(b" ", low, high)
+            if high - low >= self.size - self.edits and (match := self.best(text[low:high])):
+                found.add((match[2], low + match[0], low + match[1]))
+        kept: list[tuple[int, int, int]] = []
+        for edits, start, end in sorted(found):
+            at = bisect(kept, (start, end, edits))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, edits))
+        return kept
 
 
 def positions(text: bytes, phrase: bytes) -> list[int]:
@@ -83,27 +102,27 @@ def positions(text: bytes, phrase: bytes) -> list[int]:
     return found
 
 
-def _scan(data: bytes, notices: list[Notice]) -> dict:
+def _scan(data: bytes, notices: list[Notice]) -> tuple[int, float, pa.StructArray]:
+    """Number of words, score and spans of a text."""
     words = data.translate(_WORD_BYTES).split()
     text = b" ".join(words)
-    named = [(at, at + len(name), 0, label) for name, label in NAMES.items() for at in positions(text, name)]
+    named = sorted((at, at + len(name), 0, label) for name, label in NAMES.items() for at in positions(text, name))
     close, score = [], 1.0 if named else 0.0
     for notice in notices:
         for start, end, edits in notice.matches(text):
             close.append((start, end, edits, notice.label))
             score = max(score, 1 - edits / notice.size)
-    spans = [
-        {"label": label, "first": text.count(b" ", 0, start), "last": text.count(b" ", 0, end), "edits": edits, "named": k == 0}
-        for k, found in enumerate((named, close))
-        for start, end, edits, label in sorted(found)
+    spans = named + sorted(close)
+    starts, ends, edits, labels = zip(*spans) if spans else ((), (), (), ())
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    columns = [
+        pa.array(labels, pa.string()),
+        pa.array(np.searchsorted(spaces, np.array(starts, np.int64))),
+        pa.array(np.searchsorted(spaces, np.array(ends, np.int64))),
+        pa.array(edits, pa.int64()),
+        pa.array(np.arange(len(spans)) < len(named)),
     ]
-    return {"n_words": len(words), "score": score, "spans": spans}
-
-
-_SPAN = pa.struct(
-    [("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("edits", pa.int64()), ("named", pa.bool_())]
-)
-_RESULT = pa.struct([("n_words", pa.int64()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
+    return len(words), score, pa.StructArray.from_arrays(columns, ["label", "first", "last", "edits", "named"])
 
 
 def with_licenses(docs: DataFrame, out: str = "licenses", notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -118,7 +137,18 @@ def with_licenses(docs: DataFrame, out: str = "licenses", notices: dict[str, str
     )
     def find(texts: pa.Array) -> pa.Array:
         compiled = [Notice(text, label) for text, label in notices.items()]
-        return pa.array([_scan(data or b"", compiled) for data in texts.to_pylist()], _RESULT)
+        # One text at a time leaves Arrow's memory, as texts may be very long.
+        rows = [_scan(text.as_py() or b"", compiled) for text in texts]
+        counts, scores, spans = zip(*rows) if rows else ((), (), ())
+        at = pa.array(np.cumsum([0, *map(len, spans)]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(counts, pa.int64()),
+                pa.array(scores, pa.float64()),
+                pa.ListArray.from_arrays(at, pa.concat_arrays([_scan(b"", [])[2], *spans])),
+            ],
+            ["n_words", "score", "spans"],
+        )
 
     return docs.withColumn(out, find(F.col("text").cast("binary")))
 
