@@ -10,6 +10,7 @@ best is close, the prediction is flagged as ambiguous.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smichut.llm.words import LOWER_ASCII, mixed
+from smichut.llm.words import LOWER_ASCII, PIECE, mixed
+from smichut.operators.sizing import small_side
 
 # Hashed n-gram features, and the lengths of the n-grams in bytes.
 FEATURES = 1 << 16
@@ -27,24 +29,28 @@ LENGTHS = (2, 3, 4)
 # where there are fewer.
 TRAINING_TEXTS = 4_000
 
+# Tasks that count the n-grams of one language.
+COUNTING_TASKS = 8
+
 # Lead in total loss under which a prediction counts as ambiguous.
 CLOSE = 1.0
 
 _LETTER_FREE = bytes(b if b > 96 and b < 123 or b > 127 else 32 for b in LOWER_ASCII)
 
 
-def features(data: bytes) -> np.ndarray:
-    """Hashed n-grams of the text's lower-cased words, each between spaces."""
+def features(data: bytes) -> Iterator[np.ndarray]:
+    """Hashed n-grams of the text's lower-cased words, each between spaces, by
+    pieces of the text."""
     clean = b" ".join(data.translate(_LETTER_FREE).split())
-    if not clean:
-        return np.empty(0, np.int64)
-    raw = np.frombuffer(b" " + clean + b" ", np.uint8).astype(np.uint64)
-    grams, window = [], raw
-    for length in range(2, max(LENGTHS) + 1):
-        window = window[:-1] << np.uint64(8) | raw[length - 1 :]
-        if length in LENGTHS:
-            grams.append(window + np.uint64(length << 40))
-    return (mixed(np.concatenate(grams)) >> np.uint64(64 - 16)).astype(np.int64)
+    text = np.frombuffer(b" " + clean + b" " if clean else b"", np.uint8)
+    for at in range(0, len(text) - 1, PIECE):
+        raw = text[at : at + PIECE + max(LENGTHS) - 1].astype(np.uint64)
+        grams, window = [], raw
+        for length in range(2, max(LENGTHS) + 1):
+            window = window[:-1] << np.uint64(8) | raw[length - 1 :]
+            if length in LENGTHS:
+                grams.append(window[:PIECE] + np.uint64(length << 40))
+        yield (mixed(np.concatenate(grams)) >> np.uint64(64 - 16)).astype(np.int64)
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -73,17 +79,19 @@ class Model:
 
     def predict(self, data: bytes | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether it is ambiguous.
-        ``und`` stands for texts without letters."""
-        grams = features(data or b"")
+        ``und`` stands for texts without letters; of languages that lose
+        equally little, the first by code point is taken."""
         if not self.languages or not any(map(str.isalpha, data.decode() if data else "")):
             return "und", 0.0, True
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
-        answers = np.zeros(self.codes.shape[1])
-        for at in range(0, len(grams), 1 << 16):
-            answers += self.weights[grams[at : at + (1 << 16)]].sum(axis=0, dtype=np.float64)
+        answers, total = np.zeros(self.codes.shape[1]), 0
+        for grams in features(data):
+            total += len(grams)
+            for at in range(0, len(grams), 1 << 16):
+                answers += self.weights[grams[at : at + (1 << 16)]].sum(axis=0, dtype=np.float64)
         # Neighbouring n-grams overlap, so their evidence counts in part.
-        answers /= len(LENGTHS) * math.sqrt(max(1, len(grams)) / 10)
+        answers /= len(LENGTHS) * math.sqrt(max(1, total) / 10)
         loss = np.logaddexp(0, -self.codes * answers).sum(axis=1)
         best = int(loss.argmin())
         lead = np.partition(loss, 1)[1] - loss[best]
@@ -93,24 +101,29 @@ class Model:
 
 def trained(labelled: DataFrame) -> Model:
     """Learn from ``text`` and ``lang``; rows where either is null are left
-    out. N-grams are counted language by language on a bounded sample."""
+    out. Every task draws its part of a bounded sample before the texts are
+    shuffled, and several tasks count the n-grams of each language."""
     known = labelled.filter("lang is not null and text is not null")
     rates = known.groupBy("lang").agg(F.least(F.lit(1.0), TRAINING_TEXTS / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(rates, "lang").filter(draw < F.col("rate")).select("lang", "text").distinct()
+    sample = known.join(small_side(rates), "lang").filter(draw < F.col("rate")).select("lang", "text").distinct()
+    part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(COUNTING_TASKS))
 
     def count(table: pa.Table) -> pa.Table:
         total = np.zeros(FEATURES, np.float32)
-        for text in table.column("text").to_pylist():
-            grams = features(text.encode())
-            if len(grams):
-                # Long texts weigh more, but less than in proportion.
-                total += np.bincount(grams, minlength=FEATURES) / math.sqrt(len(grams))
+        for text in table.column("text"):
+            counts = np.zeros(FEATURES, np.int64)
+            for grams in features(text.as_py().encode()):
+                counts += np.bincount(grams, minlength=FEATURES)
+            # Long texts weigh more, but less than in proportion.
+            total += counts / math.sqrt(max(1, counts.sum()))
         return pa.table({"lang": table.column("lang")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect()
-    rows = sorted((row.lang, np.frombuffer(row.counts, np.float32)) for row in rows)
-    return Model([lang for lang, _ in rows], np.array([counts for _, counts in rows]).reshape(-1, FEATURES))
+    totals: dict[str, np.ndarray] = {}
+    parts = sample.groupBy("lang", part).applyInArrow(count, "lang string, counts binary")
+    for row in sorted(parts.collect()):
+        totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts, np.float32)
+    return Model(list(totals), np.array(list(totals.values())).reshape(-1, FEATURES))
 
 
 def with_language(docs: DataFrame, model: Model, out: str = "language") -> DataFrame:
