@@ -51,8 +51,10 @@ def _matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def drawn_pivots(vectors: DataFrame, radius: float) -> dict[int, np.ndarray]:
     """Up to ``MAX_PIVOTS`` vectors, at least ``radius`` apart, for each size in
-    bytes whose vectors need more than one cell."""
-    crowded = vectors.groupBy(F.length("v").alias("size")).count().filter(F.col("count") >= CELL).collect()
+    bytes whose vectors need more than one cell. As only equal labels are
+    compared, the most frequent label decides how many are needed."""
+    labels = vectors.groupBy(F.length("v").alias("size"), "label").count()
+    crowded = labels.groupBy("size").agg(F.max("count").alias("most")).filter(F.col("most") >= CELL).collect()
     pivots = {}
     for size, count in crowded:
         wanted = min(MAX_PIVOTS, count // CELL + 1)
@@ -156,6 +158,8 @@ def with_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     )
     smallest = labelled.filter("component is not null").groupBy("component").agg(F.min("vec_id").alias("smallest"))
     component = F.coalesce("smallest", "vec_id")
+    # Rows without links have keys of their own, so that they spread over all tasks.
+    labelled = labelled.withColumn("component", F.coalesce("component", -1 - F.col("row")))
     return labelled.join(smallest, "component", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
