@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smichut.llm import bpe, mixing, near_duplicates, quality, secrets
+from smichut.llm.columns import free_name
 from smichut.operators.sizing import saved
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.with_quality(docs, "_quality").filter("_quality.kept").select(*docs.columns)
+    verdict = free_name(docs, "quality")
+    return quality.with_quality(docs, verdict).filter(f"{verdict}.kept").select(*docs.columns)
 
 
 def near_duplicate_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smichut.llm.columns import free_name
 from smichut.operators.sizing import small_side
 
 # Weights of the sources in code point order, repeating.
@@ -71,22 +72,24 @@ def with_copies(
     """
     sizes = docs.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
-    side = small_side(targets.select(F.struct("source", "source_size", "target").alias("_source")))
-    rate = F.coalesce(F.col("_source.target") / F.nullif(F.col("_source.source_size"), F.lit(0)), F.lit(0.0))
+    own = free_name(docs, "own")
+    side = small_side(targets.select(F.struct("source", "source_size", "target").alias(own)))
+    rate = F.coalesce(F.col(f"{own}.target") / F.nullif(F.col(f"{own}.source_size"), F.lit(0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     result = F.struct(
-        word_count("text").alias("size"), "_source.source_size", "_source.target", copies.alias("copies")
+        word_count("text").alias("size"), f"{own}.source_size", f"{own}.target", copies.alias("copies")
     )
-    joined = docs.join(side, docs["source"].eqNullSafe(F.col("_source.source")), "left")
-    return joined.withColumn(out, result).drop("_source")
+    joined = docs.join(side, docs["source"].eqNullSafe(F.col(f"{own}.source")), "left")
+    return joined.withColumn(out, result).drop(own)
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    counted = with_copies(docs, "_mix", **options)
-    repeats = F.array_repeat(F.lit(0), F.col("_mix.copies").cast("int"))
-    return counted.withColumn("_copy", F.explode(repeats)).select(*docs.columns)
+    mix = free_name(docs, "mix")
+    counted = with_copies(docs, mix, **options)
+    repeats = F.array_repeat(F.lit(0), F.col(f"{mix}.copies").cast("int"))
+    return counted.withColumn(mix, F.explode(repeats)).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -38,3 +40,15 @@ def test_stages_take_effect(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(spark, tmp_path, [])).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    """Names that the stages would choose for their own columns."""
+    names = ["_quality", "_hash", "_key", "_own", "_mix", "_source", "_estimate"]
+    rows = [(i % 40, " ".join(f"word{(i % 40 * 7 + k * k) % 997}" for k in range(70)), "en", "s") for i in range(41)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    docs = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+    found = docs.collect()
+    assert found and all(list(row[4:]) == names for row in found)
