@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smichut.functions.words import is_word, tokens
 from smichut.operators.cleaning import clean_pairs
 from smichut.operators.counting import contingency_from_pairs
+from smichut.operators.dating import likely_decades
 from smichut.operators.scoring import score_pairs, with_relative_npmi
 from smichut.operators.selection import qualifies
 from smichut.operators.sizing import saved
@@ -127,6 +128,17 @@ def page_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(saved(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))))
 
 
+def volume_dating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decade that each book's words point to, so that books without a
+    reliable year can be dated (years outside 1450 to 2024 are unreliable)."""
+    texts, volumes = _inputs(spark, data_dir)
+    placed = pages.dated_pages(texts, volumes).where("reason is null or reason <> 'no_volume'")
+    decade = F.when(F.col("year").between(1450, 2024), F.col("year") - F.col("year") % 10).cast("int")
+    words = placed.select("volume_id", "lang", decade.alias("decade"), F.explode(tokens("text")).alias("word"))
+    counted = words.where(is_word("word", LETTERS)).groupBy("volume_id", "lang", "decade", "word")
+    return likely_decades(saved(counted.agg(F.count(F.lit(1)).alias("n"))))
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what each query above returns
 
@@ -231,3 +243,32 @@ pairs AS (
 SELECT lang, word, n AS occurrences, first(other ORDER BY other_n DESC, other) AS correction,
        max(other_n) AS correction_occurrences, count(*) AS candidates
 FROM pairs GROUP BY lang, word, n"""
+
+VOLUME_DATING_SQL = r"""
+WITH pages AS (SELECT DISTINCT ON (page_id) * FROM page_texts),
+tokens AS (
+  SELECT volume_id, lang, CASE WHEN pub_year BETWEEN 1450 AND 2024 THEN pub_year - pub_year % 10 END AS decade,
+         unnest(regexp_extract_all(lower(text), '\S+')) AS word
+  FROM pages JOIN volumes USING (volume_id)
+),
+words AS (
+  SELECT volume_id, lang, decade, word, count(*) AS n FROM tokens WHERE regexp_full_match(word, '\p{L}{2,}') GROUP BY ALL
+),
+books AS (SELECT DISTINCT volume_id, lang, decade FROM words),
+others AS (
+  SELECT b.volume_id, w.decade, w.word, sum(w.n) AS f
+  FROM books b JOIN words w ON w.lang = b.lang AND w.volume_id <> b.volume_id AND w.decade IS NOT NULL
+  GROUP BY ALL
+),
+sizes AS (SELECT volume_id, decade, sum(f) AS size FROM others GROUP BY ALL),
+vocabularies AS (SELECT volume_id, count(DISTINCT word) AS v FROM others GROUP BY ALL),
+comparable AS (SELECT volume_id, word, n FROM words SEMI JOIN others USING (volume_id, word)),
+scores AS (
+  SELECT volume_id, s.decade, sum(n) AS words, round(sum(n * ln((coalesce(f, 0) + 1) / (size + v))), 6) AS score
+  FROM comparable c JOIN sizes s USING (volume_id) JOIN vocabularies USING (volume_id)
+  LEFT JOIN others o USING (volume_id, decade, word) GROUP BY ALL
+),
+ranked AS (SELECT volume_id, list(struct_pack(score, decade, words) ORDER BY score DESC, decade) AS r FROM scores GROUP BY ALL)
+SELECT volume_id, b.decade::INTEGER AS known_decade, r[1].decade::INTEGER AS decade, r[1].words::BIGINT AS words,
+       r[1].score - r[2].score AS lead
+FROM ranked JOIN books b USING (volume_id)"""
