@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smichut.operators import partners
+from smichut.operators import partners, vectors
 from smichut.plans.hebrew import hebrew_pairs
 from smichut.plans.job import score_table
 from smichut.plans.latin import latin_pairs
@@ -22,6 +22,13 @@ def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.similar_words(partners.partner_weights(score_table(pairs)))
 
 
+def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of the Latin-script words, as first and as second word of a pair,
+    whose inner products come close to the pairs' npmi (c >= 2, npmi > 0)."""
+    pairs = latin_pairs(spark, data_dir).withColumn("decade", F.lit(0))
+    return vectors.word_vectors(partners.partner_weights(score_table(pairs)))
+
+
 def changed_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the partners of each Hebrew word (c >= 2, npmi > 0) changed from
     one century to the next, for words with five or more in both."""

@@ -58,6 +58,7 @@ CASES = [
     (pages.language_pair_overlap, pages.LANGUAGE_PAIR_OVERLAP_SQL),
     (pages.gapped_collocations, pages.GAPPED_COLLOCATIONS_SQL),
     (pages.page_spelling_variants, pages.PAGE_SPELLING_VARIANTS_SQL),
+    (pages.volume_dating, pages.VOLUME_DATING_SQL),
     (sweep.min_count_sweep, sweep.MIN_COUNT_SWEEP_SQL),
     (partners.similar_words, partners.SIMILAR_WORDS_SQL),
     (partners.changed_partners, partners.CHANGED_PARTNERS_SQL),
@@ -85,6 +86,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     pages.language_pair_overlap,
     pages.gapped_collocations,
     pages.page_spelling_variants,
+    pages.volume_dating,
     sweep.min_count_sweep,
     partners.similar_words,
     partners.changed_partners,
