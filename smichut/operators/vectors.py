@@ -69,8 +69,8 @@ def upright(squares: np.ndarray) -> np.ndarray:
 def times(weights: DataFrame, block: DataFrame, word: str, other: str) -> DataFrame:
     """For each ``word`` the sum of its others' vectors, times their weights."""
     joined = weights.join(block.withColumnRenamed("word", other), other)
-    sums = [F.sum(F.col("weight") * F.col("v")[k]) for k in range(WIDTH)]
-    return saved(joined.groupBy(F.col(word).alias("word")).agg(F.array(*sums).alias("v")))
+    sums = ", ".join(f"sum(weight * v[{k}])" for k in range(WIDTH))
+    return saved(joined.groupBy(F.col(word).alias("word")).agg(F.expr(f"array({sums})").alias("v")))
 
 
 def word_vectors(weights: DataFrame) -> DataFrame:
