@@ -55,6 +55,23 @@ def test_groups_of_texts(spark, monkeypatch, size, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), expected[i]) for i in texts}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_key_and_pass_the_sketches(percent):
+    draw = np.random.default_rng(percent)
+    pool = np.unique(draw.integers(0, 2**63, 3_000).astype(np.uint64))
+    signatures = near_duplicates.Signatures(percent, pool[::2], draw.integers(1, 9, len(pool[::2])))
+    for size in [*range(1, 40), 150, 700]:
+        for other in range(-(-size * percent // 100), size + 1):
+            # As few shared elements as a link allows.
+            shared = -(-percent * (size + other) // (100 + percent))
+            members = draw.permutation(pool)[: size + other - shared]
+            a, b = np.sort(members[:size]), np.sort(members[size - shared :])
+            assert np.intersect1d(signatures.keys(a), signatures.keys(b)).size
+            sketches = np.frombuffer(near_duplicates.sketch(a) + near_duplicates.sketch(b), np.uint64).reshape(2, -1)
+            found = near_duplicates.possible_links(np.zeros(2, np.int64), np.array([size, other]), sketches, percent)
+            assert sum(len(rows) for rows, _ in found) == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c", 1), (1, "a b c", 2), (2, "d e f", 3), (2, "d e f", 3), (None, "a b c", 4), (7, None, 5), (7, None, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
