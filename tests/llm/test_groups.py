@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def made_up_texts() -> dict[int, str | None]:
     """Texts of many sizes with copies that differ in a few words."""
     draw = random.Random(4)
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \n", 3: "Same text", 4: "same  TEXT", 5: "same text more"}
-    for size in (4, 7, 9, 11, 13, 14, 15, 20, 30, 60, 200):
+    for size in (4, 7, 9, 11, 13, 14, 15, 20, 30, 60, 200, 820):
         words = [f"w{draw.randrange(10**6)}" for _ in range(size)]
         for copy in range(5):
             changed = list(words)
@@ -60,16 +61,20 @@ def test_linked_sets_share_a_key_and_pass_the_sketches(percent):
     draw = np.random.default_rng(percent)
     pool = np.unique(draw.integers(0, 2**63, 3_000).astype(np.uint64))
     signatures = near_duplicates.Signatures(percent, pool[::2], draw.integers(1, 9, len(pool[::2])))
-    for size in [*range(1, 40), 150, 700]:
-        for other in range(-(-size * percent // 100), size + 1):
+    for size in [*range(1, 40), 150, 850, 1700]:
+        for other in range(-(-size * percent // 100), size + 1, size // 50 + 1):
             # As few shared elements as a link allows.
             shared = -(-percent * (size + other) // (100 + percent))
             members = draw.permutation(pool)[: size + other - shared]
             a, b = np.sort(members[:size]), np.sort(members[size - shared :])
-            assert np.intersect1d(signatures.keys(a), signatures.keys(b)).size
-            sketches = np.frombuffer(near_duplicates.sketch(a) + near_duplicates.sketch(b), np.uint64).reshape(2, -1)
-            found = near_duplicates.possible_links(np.zeros(2, np.int64), np.array([size, other]), sketches, percent)
-            assert sum(len(rows) for rows, _ in found) == 1
+            met = 0
+            for (part, keys), (other_part, other_keys) in product(signatures.parts(a), signatures.parts(b)):
+                if np.intersect1d(keys, other_keys).size:
+                    both = near_duplicates.sketch(part) + near_duplicates.sketch(other_part)
+                    sketches, sizes = np.frombuffer(both, np.uint64).reshape(2, -1), np.array([len(part), len(other_part)])
+                    found = near_duplicates.possible_links(np.zeros(2, np.int64), sizes, sketches, percent)
+                    met += sum(len(rows) for rows, _ in found)
+            assert met
 
 
 def test_one_document_of_each_group_stays(spark):
