@@ -111,9 +111,13 @@ def contingency(
 
 
 def contingency_from_pairs(
-    pairs: DataFrame, keys: Sequence[str] = ("decade",), split_target_rows: int = SPLIT_TARGET_ROWS
+    pairs: DataFrame,
+    keys: Sequence[str] = ("decade",),
+    split_target_rows: int = SPLIT_TARGET_ROWS,
+    min_count: int = 1,
 ) -> DataFrame:
-    """Contingency rows of an aggregated pair table ``keys, w1, w2, c``.
+    """Contingency rows of an aggregated pair table ``keys, w1, w2, c``, for the
+    pairs with ``c >= min_count``. Rarer ones still count in ``c1, c2, n``.
 
     Marginals are aggregates joined back on ``(keys, w1)`` and
     ``(keys, w2)`` with hot words split over several tasks; the per-period
@@ -121,7 +125,8 @@ def contingency_from_pairs(
     """
     keys = list(keys)
     n = small_side(period_totals(pairs, keys))
-    with_c1 = _marginal_join(pairs, pairs, keys, "w1", "w2", "c1", split_target_rows)
+    frequent = pairs.where(F.col("c") >= min_count) if min_count > 1 else pairs
+    with_c1 = _marginal_join(frequent, pairs, keys, "w1", "w2", "c1", split_target_rows)
     with_c2 = _marginal_join(with_c1, pairs, keys, "w2", "w1", "c2", split_target_rows)
     return with_c2.join(n, keys).select(*keys, "w1", "w2", "c", "c1", "c2", "n")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smichut.functions.words import is_word, tokens
-from smichut.operators.cleaning import clean_pairs
+from smichut.operators.cleaning import clean_pairs, drop_stop_words, with_period
 from smichut.operators.counting import contingency_from_pairs
 from smichut.operators.dating import likely_decades
 from smichut.operators.scoring import score_pairs, with_relative_npmi
@@ -103,16 +103,18 @@ def gapped_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     npmi >= 0.5), with the mean and spread of their distance."""
     texts, volumes = _inputs(spark, data_dir)
     dated = pages.dated_pages(texts, volumes).where(F.col("reason").isNull())
-    near = pairs_within(dated, 5, keep=("year",)).withColumn("occ", F.lit(1).cast("bigint"))
-    cleaned = clean_pairs(near, LETTERS, _all_stop_words(spark, data_dir), keys=("distance",))
+    # Each token is tested once, not in all its pairs.
+    words = F.transform(tokens("text"), lambda token: F.when(is_word(token, LETTERS), token))
+    near = pairs_within(dated, 5, keep=("year",), token_col=words)
+    cleaned = with_period(drop_stop_words(near, _all_stop_words(spark, data_dir)))
     d = F.col("distance").cast("bigint")
     pairs = saved(
-        cleaned.groupBy("decade", "w1", "w2").agg(F.sum("occ").alias("c"), F.sum(d).alias("sum"), F.sum(d * d).alias("squares"))
+        cleaned.groupBy("decade", "w1", "w2").agg(F.count(F.lit(1)).alias("c"), F.sum(d).alias("sum"), F.sum(d * d).alias("squares"))
     )
-    scores = score_pairs(contingency_from_pairs(pairs.drop("sum", "squares")))
-    chosen = scores.where((F.col("c") >= 3) & (F.col("npmi") >= 0.5)).select("decade", "w1", "w2", "npmi")
+    scores = score_pairs(contingency_from_pairs(pairs.drop("sum", "squares"), min_count=3))
+    chosen = scores.where(F.col("npmi") >= 0.5).select("decade", "w1", "w2", "npmi")
     c, total = F.col("c"), F.col("sum")
-    return pairs.join(chosen, ["decade", "w1", "w2"]).select(
+    return pairs.where(c >= 3).join(chosen, ["decade", "w1", "w2"]).select(
         "decade", "w1", "w2", "c", "npmi",
         F.round(total / c, 6).alias("mean_distance"),
         F.round(F.sqrt(c * F.col("squares") - total * total) / c, 6).alias("distance_sd"),

@@ -40,20 +40,28 @@ def adjacent_pairs(
     return with_tokens.select(*keep, F.inline(pairs))
 
 
-def pairs_within(df: DataFrame, reach: int, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def pairs_within(
+    df: DataFrame, reach: int, text_col: str = "text", keep: tuple[str, ...] = (), token_col: Column | None = None
+) -> DataFrame:
     """One row for each two tokens of a text that are at most ``reach`` places
     apart, whatever stands between them: ``keep`` columns, ``w1``, ``w2`` and
-    ``distance``."""
-    with_tokens = df.select(*keep, tokens(text_col).alias("_t"))
+    ``distance``.
+
+    ``token_col`` gives another token array. Its NULL tokens take up a place but
+    are in no pair."""
+    with_tokens = df.select(*keep, (tokens(text_col) if token_col is None else token_col).alias("_t"))
     t = F.col("_t")
     following = F.transform(
         t,
-        lambda w, i: F.transform(
-            F.slice(t, i + 2, F.lit(reach)),
-            lambda other, d: F.struct(w.alias("w1"), other.alias("w2"), (d + 1).alias("distance")),
-        ),
+        lambda w, i: F.when(
+            w.isNotNull(),
+            F.transform(
+                F.slice(t, i + 2, F.lit(reach)),
+                lambda other, d: F.struct(w.alias("w1"), other.alias("w2"), (d + 1).alias("distance")),
+            ),
+        ).otherwise(F.array()),
     )
-    return with_tokens.select(*keep, F.inline(F.flatten(following)))
+    return with_tokens.select(*keep, F.inline(F.flatten(following))).where("w2 is not null")
 
 
 def bigrams_from_text(

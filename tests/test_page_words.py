@@ -40,6 +40,12 @@ def test_pairs_within_reach(spark):
     assert found == [(0, "a", "b", 1), (0, "a", "c", 2), (0, "b", "c", 1), (0, "b", "d", 2), (0, "c", "d", 1)]
 
 
+def test_null_tokens_take_up_a_place(spark):
+    docs = spark.createDataFrame([(["a", None, "b", "c"],), (None,)], "t array<string>")
+    found = sorted(tuple(r) for r in pairs_within(docs, 2, token_col=F.col("t")).collect())
+    assert found == [("a", "b", 2), ("b", "c", 1)]
+
+
 def test_contexts_at_the_ends_of_a_page(spark):
     """Overlapping occurrences, a repeated page and short contexts."""
     pages = spark.createDataFrame(
