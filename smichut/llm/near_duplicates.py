@@ -43,12 +43,9 @@ from smichut.operators.sizing import saved, small_side
 # Cost of an entry in an inverted list, which is scanned, in subsets listed.
 SCAN_COST = 8
 
-# Texts in which common shingles are counted, how many of them must hold one, and
-# how many shingles are kept. They set the order of shingles only: what is not
-# known to be common makes lists longer, and changes no result.
-COUNTED_TEXTS = 16_384
-COMMON = 16
-KEPT_COMMON = 1 << 18
+# Ranges of equal width into which the hashes of shingles are divided to count
+# them. A shingle that many texts hold makes its whole range frequent.
+RANGES = 1 << 16
 
 # Bits in the sketch of a set.
 SKETCH_BITS = 512
@@ -72,11 +69,11 @@ def linked(common: np.ndarray | int, a: np.ndarray | int, b: int, percent: int)
 class Signatures:
     """Keys of a shingle set such that linked sets share one.
 
-    ``common`` holds the hashes of common shingles, ascending, and ``counts``
-    how common they are."""
+    ``starts`` holds the first hashes of ranges, ascending, and ``counts`` how
+    frequent the shingles in each range are."""
 
-    def __init__(self, percent: int, common: np.ndarray, counts: np.ndarray):
-        self.percent, self.common, self.counts = percent, common, counts
+    def __init__(self, percent: int, starts: np.ndarray, counts: np.ndarray):
+        self.percent, self.starts, self.counts = percent, starts, counts
         size = 1
         while self.subsets(size + 1) <= SCAN_COST * self.first(size + 1):
             size += 1
@@ -124,10 +121,7 @@ class Signatures:
                     out.append(total - members[list(left_out)].sum(dtype=np.uint64, keepdims=True))
         # Sets that a large one can be linked with enter lists as well.
         if 100 * size > self.percent * self.small:
-            known = np.zeros(size, np.int64)
-            if len(self.common):
-                at = np.minimum(np.searchsorted(self.common, members), len(self.common) - 1)
-                known = np.where(self.common[at] == members, self.counts[at], 0)
+            known = self.counts[np.searchsorted(self.starts, members, side="right") - 1]
             out.append(members[np.argsort(known, kind="stable")[: self.first(size)]])
         return mixed(np.unique(np.hstack(out))) if out else np.empty(0, np.uint64)
 
@@ -139,22 +133,24 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(np.bincount(bins, minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of shingles that many texts hold, ascending, and their numbers of
-    texts, counted in about ``COUNTED_TEXTS`` texts."""
+def shingle_counts(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first hash of each range, ascending, and how often a text of ``docs``
+    holds a shingle in it."""
 
-    def members(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(data or b"", size).view(np.int64) for data in texts.to_pylist()], pa.list_(pa.int64()))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(RANGES, np.int64)
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                places = shingles(data or b"", size) // np.uint64((1 << 64) // RANGES)
+                np.add.at(totals, places.astype(np.int64), 1)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["place", "n"])
 
-    every = docs.count() // COUNTED_TEXTS + 1
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).filter(F.pmod("text_hash", F.lit(every)) == 0)
-    texts = texts.groupBy("text_hash").agg(F.first("text").alias("text"))
-    held = texts.select(F.explode(F.arrow_udf(members, "array<bigint>")(F.col("text").cast("binary"))).alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON)
-    table = counts.orderBy(F.desc("n"), "shingle").limit(KEPT_COMMON).toArrow()
-    hashes = table.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], table.column("n").to_numpy()[order]
+    counted = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "place bigint, n bigint")
+    table = counted.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RANGES, np.int64)
+    counts[table.column("place").to_numpy()] = table.column("n").to_numpy()
+    return np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES), counts
 
 
 def set_id(members: np.ndarray) -> int:
@@ -166,7 +162,7 @@ def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, a hash of ``text``, and of its shingle set the number ``n``,
     the hash ``id`` and the ``parts``, each with its size ``n``, ``sketch`` and
     ``keys``; without words, ``id`` is null."""
-    signatures = Signatures(percent, *common_shingles(docs, size))
+    signatures = Signatures(percent, *shingle_counts(docs, size))
 
     def describe(texts: pa.Array) -> pa.Array:
         sizes, ids, parts, ends = [], [], [], [0]

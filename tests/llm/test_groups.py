@@ -77,6 +77,12 @@ def test_linked_sets_share_a_key_and_pass_the_sketches(percent):
             assert met
 
 
+def test_shingles_of_every_text_are_counted(spark):
+    docs = spark.range(40_000).selectExpr("concat('a b c', if(id = 0, ' d', '')) as text")
+    starts, counts = near_duplicates.shingle_counts(docs, 3)
+    assert len(starts) == len(counts) and sorted(counts[counts > 0]) == [1, 40_000]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c", 1), (1, "a b c", 2), (2, "d e f", 3), (2, "d e f", 3), (None, "a b c", 4), (7, None, 5), (7, None, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
