@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from smichut.llm.repeated_passages import keyed, repeated_spans
+from tests.test_plans import plan_text
 
 LENGTH = 150
 
@@ -67,3 +68,10 @@ def test_no_texts(spark):
     assert found(spark, ["", None]) == expected(["", None])
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert repeated_spans(keyed(docs)).count() == 0
+
+
+def test_repeated_passages_are_cut_out_once(spark, sf_small):
+    spans = repeated_spans(keyed(spark.read.parquet(f"{sf_small}/documents.parquet")))
+    tree = plan_text(spans).split("\n\n", 1)[0]
+    # One compares passages, the other cuts them out.
+    assert tree.count("ArrowEvalPython") == 2
