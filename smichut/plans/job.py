@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smichut.operators.counting import contingency, contingency_from_pairs
 from smichut.operators.scoring import score_pairs, with_relative_npmi
@@ -56,10 +57,12 @@ def extract_collocations(
 
     ``bigrams`` is a cleaned corpus with the ``keys`` columns, ``w1``, ``w2``
     and ``occ``. Pairs below ``min_count`` still count in the marginals, the
-    totals and ``S``. The score table is saved once because both the
-    per-group sums and the selection read it.
+    totals and ``S``. The scores are saved once because both the per-group
+    sums and the selection read them, without the words of pairs below
+    ``min_count``, which only count in ``S``.
     """
-    scores = saved(score_table(bigrams, keys))
+    words = [F.when(F.col("c") >= min_count, F.col(word)).alias(word) for word in ("w1", "w2")]
+    scores = saved(score_table(bigrams, keys).select(*keys, *words, "c", "npmi"))
     return collocations_from_scores(
         scores, min_npmi, rel_min_npmi, k=k, min_count=min_count, keys=keys
     )

@@ -20,24 +20,20 @@ def adjacent_pairs(
 
     Tokens are the non-white-space runs of the lower-cased text unless
     ``token_col`` gives another token array. Texts with fewer than two tokens
-    give no rows. Each text is processed whole; the pairs are built with one
-    array ``transform`` and ``inline``, so nothing large is copied per pair.
+    give no rows. Each text is processed whole; the pairs are built by zipping
+    its tokens with the following ones, so nothing large is copied per pair.
     """
     toks = token_col if token_col is not None else tokens(text_col)
     with_tokens = df.select(*keep, toks.alias("_t"))
     t = F.col("_t")
+    number = F.size(t) - 1
     pairs = F.when(
-        F.size(t) >= 2,
-        F.transform(
-            F.slice(t, 1, F.size(t) - 1),
-            lambda w, i: F.struct(
-                (i + 1).cast("int").alias("pos"), w.alias("w1"), F.element_at(t, i + 2).alias("w2")
-            ),
-        ),
+        number >= 1,
+        F.arrays_zip(F.sequence(F.lit(1), number), F.slice(t, F.lit(1), number), F.slice(t, F.lit(2), number)),
     )
     # No filter on the token count: it would be pushed below the projection
     # and tokenize every text twice. A NULL array simply generates no rows.
-    return with_tokens.select(*keep, F.inline(pairs))
+    return with_tokens.select(*keep, F.inline(pairs).alias("pos", "w1", "w2"))
 
 
 def pairs_within(
@@ -65,9 +61,12 @@ def pairs_within(
 
 
 def bigrams_from_text(
-    docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("year",)
+    docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("year",), token_col: Column | None = None
 ) -> DataFrame:
     """A pair corpus from running text: ``keep`` columns, w1, w2 and occ = 1
-    for every adjacent pair of lower-cased non-white-space tokens."""
-    pairs = adjacent_pairs(docs, text_col, keep)
+    for every adjacent pair of lower-cased non-white-space tokens.
+
+    ``token_col`` gives another token array. Its NULL tokens take up a place but
+    are in no pair, so each token can be tested once, before it is in two pairs."""
+    pairs = adjacent_pairs(docs, text_col, keep, token_col).where("w1 is not null and w2 is not null")
     return pairs.select(*keep, "w1", "w2", F.lit(1).cast("bigint").alias("occ"))

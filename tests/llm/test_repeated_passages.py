@@ -70,8 +70,8 @@ def test_no_texts(spark):
     assert repeated_spans(keyed(docs)).count() == 0
 
 
-def test_repeated_passages_are_cut_out_once(spark, sf_small):
-    spans = repeated_spans(keyed(spark.read.parquet(f"{sf_small}/documents.parquet")))
+def test_repeated_passages_are_cut_out_once(spark):
+    spans = repeated_spans(keyed(spark.createDataFrame([(1, "a" * 1000), (2, "b")], "doc_id int, text string")))
     tree = plan_text(spans).split("\n\n", 1)[0]
     # One compares passages, the other cuts them out.
     assert tree.count("ArrowEvalPython") == 2

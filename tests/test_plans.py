@@ -7,9 +7,13 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from smichut.functions.words import is_word, tokens
 from smichut.plans.hebrew import hebrew_pairs
 from smichut.plans.job import extract_collocations, score_table
 from smichut.operators.sizing import saved
+from smichut.sources.text import bigrams_from_text
 
 
 def plan_text(df) -> str:
@@ -45,3 +49,11 @@ def test_no_period_only_shuffle_of_the_pair_table(spark, sf_small):
     # The only exchange on the period alone is after the partial group limit.
     assert scores.count() > 0
     assert "hashpartitioning(decade#" not in plan.split("WindowGroupLimit", 1)[0]
+
+
+def test_tokens_are_tested_once(spark):
+    docs = spark.createDataFrame([(1, "Old mill 7 old mill, the old mill"), (2, "mill"), (3, None)], "year int, text string")
+    words = F.transform(tokens("text"), lambda word: F.when(is_word(word, "letters") & (word != "the"), word))
+    pairs = bigrams_from_text(docs, "text", ("year",), words)
+    assert plan_text(pairs).count("RLIKE") == 1
+    assert [tuple(row) for row in pairs.collect()] == [(1, "old", "mill", 1)] * 2
