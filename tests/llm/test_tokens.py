@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -56,6 +57,23 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(row.tokens)
 
 
+def test_token_files_encode_a_word_once_whatever_stands_beside_it():
+    encoder = token_files._Encoder(token_files.tokenizer_file(None, "byte_bpe_50k.json"))
+    pieces = encoder.pieces([b"one word, word.\nOne", b"", b"a word"]).dictionary.to_pylist()
+    assert pieces == [b"one", b" word", b",", b".", b"\n", b"One", b"\xff", b"a"]
+
+
+def test_pieces_of_token_files_equal_whole_texts():
+    """Made-up strings of characters that the split pattern treats differently."""
+    rng = random.Random(5)
+    parts = [*"aZé×÷ßɿİ09²½٣.,-<|>'_ \n\t\r\0\x1c\x7f\x85\xa0\u180e\u2003\u3000あ日שÀÿ😀\u0301", " ", " ", "\n", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    encoder = token_files._Encoder(token_files.tokenizer_file(None, "byte_bpe_50k.json"))
+    found = encoder.encode([text.encode() for text in texts])
+    whole = tokenizer("byte_bpe_50k.json").encode_batch(texts, add_special_tokens=False)
+    assert [row.tolist() for row in found] == [[*e.ids, token_files.END_ID] for e in whole]
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 5000])
 def test_wavelet_matrix(size):
     values = np.random.default_rng(size).integers(0, 300, size)
