@@ -59,6 +59,9 @@ BLOCK_SETS = 20_000
 # Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 3_000_000
 
+# Shingles of small families that a task compares at once.
+STEP_SHINGLES = 200_000
+
 
 def linked(common: np.ndarray | int, a: np.ndarray | int, b: int, percent: int) -> np.ndarray | bool:
     """Whether sets of sizes ``a`` and ``b`` with ``common`` shared elements
@@ -273,12 +276,22 @@ def scan_lists(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterato
     connected with yet, all its lists are scanned to count the overlaps.
     """
     sizes = np.array([len(members) for members in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holding = mixed(owners[np.argsort(elements, kind="stable")].astype(np.uint64) + np.uint64(1))
-    held_by = np.add.reduceat(holding, np.cumsum(counts) - counts)
+    # From here to the entries, arrays are as long as all sets together, so none
+    # is kept longer than needed.
+    joined = np.concatenate(sets)
+    order = np.argsort(joined)
+    joined = joined[order]
+    begin = np.flatnonzero(np.append(True, joined[1:] != joined[:-1]))
+    del joined
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
+    held_by = np.add.reduceat(mixed(np.arange(1, len(sets) + 1, dtype=np.uint64))[owners], begin)
     _, merged, weights = np.unique(held_by, return_inverse=True, return_counts=True)
-    entries = np.unique(owners * len(weights) + merged[elements])
+    entries = np.repeat(merged, np.diff(begin, append=len(owners)))
+    del held_by, merged, begin
+    entries += owners * np.int64(len(weights))
+    del owners
+    entries = np.unique(entries)
     owners, elements = np.divmod(entries, len(weights))
     lists = owners[np.argsort(elements, kind="stable")]
     counts = np.bincount(elements, minlength=len(weights))
@@ -312,6 +325,19 @@ def scan_lists(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterato
                 group[group == group[other]] = group[this]
 
 
+def scan_families(ids: np.ndarray, families: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """The links of :func:`scan_lists` within each of the ``families`` that the
+    sets belong to. A few families are scanned at a time, so that the lists of
+    all others take no memory."""
+    order = np.argsort(families, kind="stable")
+    families = families[order]
+    begins = np.flatnonzero(np.append(True, families[1:] != families[:-1]))
+    ends = np.cumsum([len(sets[at]) for at in order])
+    steps = np.append(0, ends)[begins] // STEP_SHINGLES
+    for rows in np.split(order, begins[1:][np.diff(steps) > 0]):
+        yield from scan_lists(ids[rows], [sets[at] for at in rows], percent)
+
+
 def family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between the sets of each family. ``families`` has ``id``,
     ``family`` and the size ``n`` of each set, ``sets`` has ``id`` and
@@ -323,11 +349,11 @@ def family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
     sizes = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     large = small_side(sizes.filter("blocks > 1"))
     placed = families.join(large, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    tasks = block_pairs(placed, "family", 4 * total // BLOCK_SHINGLES + 1).select("id", "place", "low", "high")
+    tasks = block_pairs(placed, "family", 4 * total // BLOCK_SHINGLES + 1).select("id", "family", "place", "low", "high")
 
     def compare(table: pa.Table) -> pa.Table:
-        members = [np.frombuffer(data, np.uint64) for data in table.column("members").to_pylist()]
-        found = list(scan_lists(table.column("id").to_numpy(), members, percent))
+        members = [np.frombuffer(data.as_buffer(), np.uint64) for data in table.column("members")]
+        found = list(scan_families(table.column("id").to_numpy(), table.column("family").to_numpy(), members, percent))
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -77,6 +78,26 @@ def test_linked_sets_share_a_key_and_pass_the_sketches(percent):
             assert met
 
 
+@pytest.mark.parametrize("families, most", [(1, 40), (200, 16)])
+def test_comparing_families_takes_little_memory(monkeypatch, families, most):
+    monkeypatch.setattr(near_duplicates, "STEP_SHINGLES", 20_000)
+    draw = np.random.default_rng(1)
+    sets, expected = [], {}
+    for family in range(families):
+        shared = draw.integers(0, 1 << 63, 950, dtype=np.uint64)
+        for copy in range(400 // families):
+            own = draw.integers(0, 1 << 63, 50, dtype=np.uint64)
+            expected[len(sets)] = len(sets) - copy
+            sets.append(np.unique(np.concatenate([shared, own])))
+    ids = np.arange(len(sets))
+    tracemalloc.start()
+    links = set(near_duplicates.scan_families(ids, np.array([*expected.values()]), sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < most * sum(map(len, sets))
+    assert grouped_by_hand([*ids], lambda a, b: (a, b) in links or (b, a) in links)[1] == expected
+
+
 def test_shingles_of_every_text_are_counted(spark):
     docs = spark.range(40_000).selectExpr("concat('a b c', if(id = 0, ' d', '')) as text")
     starts, counts = near_duplicates.shingle_counts(docs, 3)
